@@ -18,6 +18,7 @@ import warnings
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +43,32 @@ class RankResult:
     deltas: list[float] = field(default_factory=list)
 
 
+def pin(df: DataFrame, key: str, partitions: int, eager: bool = True) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` and checkpoint it to the shared folder.
+
+    The checkpoint keeps the partitioning, so joins on ``key`` against other
+    tables partitioned the same way need no shuffle. The rows are cached while
+    the checkpoint is written so the plan is computed once. With
+    ``eager=False`` the checkpoint is written by the first action on the result.
+    """
+    cached = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached.checkpoint(eager=eager)
+
+
 def link_graph(adjacency: DataFrame, partitions: int | None = None) -> LinkGraph:
     """Build the graph from (node, neighbors) rows: nodes are all pages and all targets."""
     spark = adjacency.sparkSession
     shared_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = adjacency.select(F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
-    edges = edges.repartition(partitions, "src").checkpoint()
+    edges = pin(edges, "src", partitions)
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     names = adjacency.select("node").unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = (
+    nodes = pin(
         names.join(degree.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.coalesce("deg", F.lit(0)).cast("bigint").alias("deg"))
-        .repartition(partitions, "node")
-        .checkpoint()
+        .select("node", F.coalesce("deg", F.lit(0)).cast("bigint").alias("deg")),
+        "node",
+        partitions,
     )
     return LinkGraph(edges=edges, nodes=nodes, n=nodes.count())
 
@@ -71,9 +84,20 @@ def initial_state(graph: LinkGraph, init: float | str = 1.0, start: DataFrame |
     )
 
 
-def rank_step(graph: LinkGraph, state: DataFrame, damping: float = 0.85) -> DataFrame:
-    """One round: (node, deg, old_rank, rank)."""
+def dangling_mass(state: DataFrame) -> float:
+    """Total rank of the pages without out-links."""
+    return float(state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
+
+
+def rank_step(graph: LinkGraph, state: DataFrame, damping: float = 0.85, dangling: float | None = None) -> DataFrame:
+    """One round: (node, deg, old_rank, rank).
+
+    ``dangling`` is the rank held by pages without out-links in ``state``; the
+    loop passes the value it already computed with the previous round's change.
+    """
     n = graph.n
+    if dangling is None:
+        dangling = dangling_mass(state)
     shares = state.where(F.col("deg") > 0).select(
         F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
     )
@@ -82,16 +106,11 @@ def rank_step(graph: LinkGraph, state: DataFrame, damping: float = 0.85) -> Data
         .groupBy("dst")
         .agg(F.sum("share").alias("gathered"))
     )
-    dangling = state.where(F.col("deg") == 0).agg(
-        F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling")
-    )
     new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (
-        F.coalesce(F.col("gathered"), F.lit(0.0)) + F.col("_dangling") / F.lit(float(n))
+        F.coalesce(F.col("gathered"), F.lit(0.0)) + F.lit(dangling / n)
     )
-    return (
-        state.join(gathered, state["node"] == gathered["dst"], "left")
-        .crossJoin(F.broadcast(dangling))
-        .select("node", "deg", F.col("rank").alias("old_rank"), new_rank.alias("rank"))
+    return state.join(gathered, state["node"] == gathered["dst"], "left").select(
+        "node", "deg", F.col("rank").alias("old_rank"), new_rank.alias("rank")
     )
 
 
@@ -103,6 +122,7 @@ def rank_change(stepped: DataFrame, n: int, scale: int | None = 1000) -> DataFra
         (F.sum(truncated) / F.lit(float(n))).alias("delta"),
         (F.sum(diff) / F.lit(float(n))).alias("exact_delta"),
         F.max(diff / F.col("rank")).alias("max_relative"),
+        F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
     )
 
 
@@ -125,14 +145,16 @@ def pagerank(
     is called with each round's checkpointed state, to save it.
     """
     partitions = graph.nodes.rdd.getNumPartitions()
-    state = initial_state(graph, init, start).repartition(partitions, "node").checkpoint()
+    state = pin(initial_state(graph, init, start), "node", partitions)
+    dangling = dangling_mass(state)
     deltas: list[float] = []
     rounds = 0
     met = tol is None and relative_tol is None
     for i in range(first_round, first_round + max_iter):
-        stepped = rank_step(graph, state, damping).repartition(partitions, "node").checkpoint()
-        rounds += 1
+        stepped = pin(rank_step(graph, state, damping, dangling), "node", partitions)
         change = rank_change(stepped, graph.n, scale).first()
+        dangling = float(change["dangling"])
+        rounds += 1
         deltas.append(float(change["delta"]))
         state = stepped.select("node", "deg", "rank")
         if on_round is not None:

@@ -112,7 +112,6 @@ def _round_saver(graph_links: DataFrame, out: str):
                 F.col("node"), F.col("rank"), F.coalesce("links", F.array().cast("array<string>"))
             ).alias("line")
         ).write.mode("overwrite").text(f"{out}/rounds/round-{i:04d}")
-        state.select("node", "rank").write.mode("overwrite").parquet(f"{out}/_state/round-{i:04d}")
 
     return save
 
@@ -120,8 +119,8 @@ def _round_saver(graph_links: DataFrame, out: str):
 def _last_saved_round(spark: SparkSession, out: str) -> int:
     rounds = [
         int(name.split("-")[1])
-        for name in list_folders(spark, f"{out}/_state")
-        if name.startswith("round-") and path_exists(spark, f"{out}/_state/{name}/_SUCCESS")
+        for name in list_folders(spark, f"{out}/rounds")
+        if name.startswith("round-") and path_exists(spark, f"{out}/rounds/{name}/_SUCCESS")
     ]
     return max(rounds, default=0)
 
@@ -141,13 +140,15 @@ def _run_rank_job(
     links = adjacency.groupBy("node").agg(F.flatten(F.collect_list("neighbors")).alias("links"))
     done = _last_saved_round(spark, out)
     if done:
-        start = spark.read.parquet(f"{out}/_state/round-{done:04d}")
+        # Ranks are saved with their exact decimal form, so resuming loses nothing.
+        saved = parsers.parse_rank_state(read_lines(spark, f"{out}/rounds/round-{done:04d}"))
+        start = parsers.accepted(saved).select("node", "rank")
     result = pr.pagerank(
         graph, tol=tol, max_iter=max_iter - done, start=start,
         on_round=_round_saver(links, out), first_round=done + 1,
     )
     rounds = done + result.rounds
-    ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), out, "ranks")
+    ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), out, f"ranks-round-{rounds:04d}")
     return RankJobResult(ranks=ranks, rounds=rounds, deltas=result.deltas)
 
 

@@ -86,3 +86,16 @@ def test_item_cooccurrence_resumes(spark, data_root, scratch):
     got = [tuple(r) for r in st.current_item_cooccurrence(spark, f"{scratch}/out").collect()]
     ok, msg = same_rows(got, want)
     assert ok, msg
+
+
+def test_rank_job_resumes_from_saved_round(spark, data_root, scratch):
+    links = f"{data_root}/sf0.001/link_lines.parquet"
+    full = jobs.pagerank_job(spark, links, f"{scratch}/full")
+    # A first run stopped after three rounds, then a rerun on the same folder.
+    jobs.pagerank_job(spark, links, f"{scratch}/resumed", max_iter=3)
+    resumed = jobs.pagerank_job(spark, links, f"{scratch}/resumed")
+    assert resumed.rounds == full.rounds
+    a = {r["node"]: r["rank"] for r in full.ranks.collect()}
+    b = {r["node"]: r["rank"] for r in resumed.ranks.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-12 * max(1.0, abs(a[k])) for k in a)
