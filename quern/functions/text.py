@@ -23,12 +23,18 @@ TERM_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 HAN_RUN_OR_WORD_PATTERN = r"\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
 # Characters U+0000 to U+0020, which a Java-style trim removes at both ends.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def strip_controls(c: Column) -> Column:
     """Remove characters U+0000..U+0020 from both ends (Spark's trim keeps tabs)."""
-    return F.regexp_replace(c, _CONTROL_EDGES, "")
+    return F.btrim(c, F.lit(CONTROL_CHARS))
+
+
+def before_last(c: Column, sep: str) -> Column:
+    """Text before the last ``sep``; null if there is none."""
+    pos = F.length(c) - F.instr(F.reverse(c), sep[::-1]) - len(sep) + 1
+    return F.when(F.instr(c, sep) > 0, F.substring(c, F.lit(1), pos))
 
 
 def is_decimal(c: Column) -> Column:

@@ -17,6 +17,7 @@ from quern.functions.text import (
     DECIMAL_PATTERN,
     after_first,
     before_first,
+    before_last,
     is_decimal,
     split_fields,
     strip_controls,
@@ -59,26 +60,41 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     be a plain decimal number once surrounding blanks are removed. Text after
     that ``c`` is ignored.
     """
-    key = before_first(F.col("line"), "\t")
-    value = after_first(F.col("line"), "\t")
-    parts = [F.regexp_extract(key, READING_KEY_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    shaped = key.rlike(READING_KEY_PATTERN)
-    ts = F.when(
-        shaped & (parts[5] < 60),
-        F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], parts[5]),
+    # Each step is its own projection so no sub-expression is evaluated twice.
+    split = lines.select(
+        "line_id", "line",
+        before_first(F.col("line"), "\t").alias("_key"),
+        after_first(F.col("line"), "\t").alias("_value"),
     )
-    number_text = strip_controls(F.regexp_extract(value, r"^(.*)c", 1))
-    has_c = F.instr(value, "c") > 0
-    return lines.select(
+    fields = F.split("_key", "[- :]", -1)
+    parts = [F.get(fields, i).try_cast("int") for i in range(6)]
+    typed = split.select(
+        "line_id", "line",
+        F.col("_key").rlike(READING_KEY_PATTERN).alias("_shaped"),
+        F.when(
+            F.col("_key").rlike(READING_KEY_PATTERN) & (parts[5] < 60),
+            F.try_make_timestamp_ntz(*parts),
+        ).alias("ts"),
+        (F.instr("_value", "c") > 0).alias("_has_c"),
+        strip_controls(before_last(F.col("_value"), "c")).alias("_number"),
+    ).select(
+        "line_id", "line", "ts", "_shaped", "_has_c",
+        F.col("_number").try_cast("double").alias("_parsed"),
+        F.col("_number").rlike(DECIMAL_PATTERN).alias("_decimal"),
+    )
+    number_ok = F.coalesce(
+        F.col("_has_c") & F.col("_decimal") & (F.abs("_parsed") != F.lit(float("inf"))), F.lit(False)
+    )
+    return typed.select(
         "line_id",
         "line",
-        ts.alias("ts"),
-        F.when(has_c, to_decimal(number_text)).alias("value"),
+        "ts",
+        F.when(number_ok, F.col("_parsed")).alias("value"),
         _reason(
-            (shaped, "timestamp is not yyyy-M-d H:m:s"),
-            (ts.isNotNull(), "impossible date or time"),
-            (has_c, "value has no lowercase c"),
-            (is_decimal(number_text), "value is not a number"),
+            (F.col("_shaped"), "timestamp is not yyyy-M-d H:m:s"),
+            (F.col("ts").isNotNull(), "impossible date or time"),
+            (F.col("_has_c"), "value has no lowercase c"),
+            (number_ok, "value is not a number"),
         ).alias("reason"),
     )
 
@@ -90,14 +106,14 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     with fewer than two fields is rejected. ``doc_id`` and ``text`` are the first
     two fields, stripped the same way; later fields are ignored.
     """
-    s = strip_controls(F.col("line"))
-    fields = split_fields(s, "\t")
-    return lines.select(
+    stripped = lines.select("line_id", "line", strip_controls(F.col("line")).alias("_s"))
+    fields = split_fields(F.col("_s"), "\t")
+    return stripped.select(
         "line_id",
         "line",
         strip_controls(fields.getItem(0)).alias("doc_id"),
         strip_controls(F.get(fields, 1)).alias("text"),
-        _reason((F.instr(s, "\t") > 0, "fewer than two tab-separated fields")).alias("reason"),
+        _reason((F.instr("_s", "\t") > 0, "fewer than two tab-separated fields")).alias("reason"),
     )
 
 
@@ -124,20 +140,19 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     decimal preference; later fields are ignored.
     """
     fields = F.split(F.col("line"), "[\t,]", -1)
-    user = to_long(F.get(fields, 0))
-    item = to_long(F.get(fields, 1))
-    pref = to_decimal(F.get(fields, 2))
-    return lines.select(
-        "line_id",
-        "line",
-        user.alias("user_id"),
-        item.alias("item_id"),
-        pref.alias("pref"),
+    typed = lines.select(
+        "line_id", "line", F.size(fields).alias("_n"),
+        to_long(F.get(fields, 0)).alias("user_id"),
+        to_long(F.get(fields, 1)).alias("item_id"),
+        to_decimal(F.get(fields, 2)).alias("pref"),
+    )
+    return typed.select(
+        "line_id", "line", "user_id", "item_id", "pref",
         _reason(
-            (F.size(fields) >= 3, "fewer than three fields"),
-            (user.isNotNull(), "user id is not an integer"),
-            (item.isNotNull(), "item id is not an integer"),
-            (pref.isNotNull(), "preference is not a number"),
+            (F.col("_n") >= 3, "fewer than three fields"),
+            (F.col("user_id").isNotNull(), "user id is not an integer"),
+            (F.col("item_id").isNotNull(), "item id is not an integer"),
+            (F.col("pref").isNotNull(), "preference is not a number"),
         ).alias("reason"),
     )
 
@@ -148,15 +163,16 @@ def parse_rank_state(lines: DataFrame) -> DataFrame:
     The rank must be a finite decimal; empty link fields are dropped and repeats kept.
     """
     fields = split_fields(F.col("line"), "\t")
-    rank = to_decimal(F.get(fields, 1))
-    return lines.select(
+    typed = lines.select(
         "line_id",
         "line",
         fields.getItem(0).alias("node"),
-        rank.alias("rank"),
+        to_decimal(F.get(fields, 1)).alias("rank"),
         F.filter(F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(0))), lambda x: x != "")
         .alias("neighbors"),
-        _reason((rank.isNotNull(), "rank missing or not a finite number")).alias("reason"),
+    )
+    return typed.withColumn(
+        "reason", _reason((F.col("rank").isNotNull(), "rank missing or not a finite number"))
     )
 
 
@@ -186,10 +202,12 @@ def parse_sparse_matrix(lines: DataFrame) -> DataFrame:
             F.substring_index(e, ":", -1).try_cast("double").alias("weight"),
         ),
     )
-    return lines.where(body != "").select(
-        "line_id",
-        "line",
-        fields.getItem(0).alias("doc_id"),
-        F.when(well_formed, features).alias("features"),
-        _reason((well_formed, "malformed idx:weight entry")).alias("reason"),
+    typed = lines.where(body != "").select(
+        "line_id", "line", fields.getItem(0).alias("doc_id"),
+        well_formed.alias("_ok"), features.alias("_features"),
+    )
+    return typed.select(
+        "line_id", "line", "doc_id",
+        F.when(F.col("_ok"), F.col("_features")).alias("features"),
+        _reason((F.col("_ok"), "malformed idx:weight entry")).alias("reason"),
     )
