@@ -22,7 +22,7 @@ from quern.plans import jobs
 from quern.sinks import text as sink
 from quern.sources import layouts, parsers
 from quern.sources.lines import exclude_files, read_key_value, read_line_table, read_lines, union_inputs
-from quern.workspace import new_job_folder
+from quern.workspace import new_job_folder, stage
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -39,7 +39,8 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tf_n(spark: SparkSession, data_dir: str):
     docs = _docs(spark, data_dir)
-    tf = text.term_frequency(text.segment_terms(docs))
+    # Term counts feed both the document frequencies and the weight join: save them once.
+    tf = stage(text.term_frequency(text.segment_terms(docs)), f"{new_job_folder(spark, 'term_counts')}/tf")
     return tf, text.document_frequency(tf), text.document_count(docs)
 
 
@@ -142,7 +143,9 @@ def year_bucket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.friend_edges(spark, _table(data_dir, "friend_lines"))
+    # Saved once: the pair generation reads the edges several times.
+    edges = jobs.friend_edges(spark, _table(data_dir, "friend_lines"))
+    return stage(edges, f"{new_job_folder(spark, 'friend_edges')}/edges")
 
 
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,7 @@ def pagerank_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-point link ranks summing to one: (node, rank)."""
-    result = pr.pagerank(_graph(spark, data_dir), init="uniform", tol=None, relative_tol=1e-9, max_iter=500)
+    result = pr.pagerank(_graph(spark, data_dir), init="uniform", tol=None, relative_tol=1e-8, max_iter=500)
     return result.ranks
 
 
@@ -390,7 +393,9 @@ def rejected_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.read_ratings(spark, _table(data_dir, "rating_lines"))
+    # Saved once as typed rows: the recommender reads the ratings several times.
+    ratings = jobs.read_ratings(spark, _table(data_dir, "rating_lines"))
+    return stage(ratings, f"{new_job_folder(spark, 'ratings')}/ratings")
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def friend_edges(spark: SparkSession, friends_path: str) -> DataFrame:
 
 def friend_mutual_count_job(spark: SparkSession, friends_path: str, out: str) -> DataFrame:
     """Mutual friend counts of non-friends; writes ``a<TAB>b<TAB>mutual`` to ``<out>/mutual_counts``."""
-    mutual = _typed(friends.mutual_friend_counts(friend_edges(spark, friends_path)), out, "mutual_counts")
+    edges = _typed(friend_edges(spark, friends_path), out, "edges")
+    mutual = _typed(friends.mutual_friend_counts(edges), out, "mutual_counts")
     sink.write_lines(mutual.select(sink.mutual_count_line().alias("line")), f"{out}/mutual_counts")
     return mutual
 
@@ -282,7 +283,8 @@ def user_vector_job(spark: SparkSession, ratings_path: str, out: str) -> DataFra
 
 def cooccurrence_job(spark: SparkSession, ratings_path: str, out: str) -> DataFrame:
     """Item co-occurrence counts; writes ``item_a:item_b<TAB>n`` to ``<out>/cooccurrence``."""
-    cooc = _typed(recommend.item_cooccurrence(read_ratings(spark, ratings_path, out)), out, "cooccurrence")
+    ratings = _typed(read_ratings(spark, ratings_path, out), out, "ratings")
+    cooc = _typed(recommend.item_cooccurrence(ratings), out, "cooccurrence")
     sink.write_lines(cooc.select(sink.cooccurrence_line().alias("line")), f"{out}/cooccurrence")
     return cooc
 
