@@ -43,20 +43,26 @@ class RankResult:
     deltas: list[float] = field(default_factory=list)
 
 
-def pin(df: DataFrame, key: str, partitions: int, eager: bool = True) -> DataFrame:
+def pin(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Hash-partition ``df`` by ``key`` and checkpoint it to the shared folder.
 
     The checkpoint keeps the partitioning, so joins on ``key`` against other
-    tables partitioned the same way need no shuffle. The rows are cached while
-    the checkpoint is written so the plan is computed once. With
-    ``eager=False`` the checkpoint is written by the first action on the result.
+    tables partitioned the same way need no shuffle. The rows are cached only
+    while the checkpoint is written, so the plan is computed once.
     """
     cached = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
-    return cached.checkpoint(eager=eager)
+    pinned = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return pinned
 
 
 def link_graph(adjacency: DataFrame, partitions: int | None = None) -> LinkGraph:
-    """Build the graph from (node, neighbors) rows: nodes are all pages and all targets."""
+    """Build the graph from (node, neighbors) rows: nodes are all pages and all targets.
+
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``, the count the
+    per-round aggregation produces, so the state, the links and the gathered
+    ranks all share one partitioning.
+    """
     spark = adjacency.sparkSession
     shared_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

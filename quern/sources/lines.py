@@ -19,8 +19,17 @@ LINE_COLUMNS = ("line_id", "file", "line")
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table, keeping only the line columns (pruned at the scan)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """Read a Parquet line table, keeping only the line columns (pruned at the scan).
+
+    A small table stored as one or two row groups scans as that many tasks;
+    it is spread over the session's cores so parsing runs in parallel. A large
+    table already has many more scan tasks than cores and is left as it is.
+    """
+    df = spark.read.parquet(path).select(*LINE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -92,9 +92,16 @@ def test_pagerank_matches_brute_force(spark, data_root):
         assert got[k] == pytest.approx(want[k], rel=1e-9)
 
 
-def test_uniform_ranks_sum_to_one(spark, data_root):
+def test_uniform_ranks_reach_the_fixed_point(spark, data_root):
     ranks = b.pagerank_uniform(spark, f"{data_root}/sf0.001")
-    assert ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0, abs=1e-9)
+    got = {r["node"]: r["rank"] for r in ranks.collect()}
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+    adjacency = jobs.link_adjacency(spark, f"{data_root}/sf0.001/link_lines.parquet").select("node", "neighbors")
+    rows = adjacency.collect()
+    edges = [(r["node"], t) for r in rows for t in r["neighbors"]]
+    nodes = {r["node"] for r in rows} | {t for _, t in edges}
+    want = _numpy_ranks(edges, nodes, 300, "uniform")
+    assert max(abs(got[k] - want[k]) / want[k] for k in want) < 1e-6
 
 
 def _brute_cut(run, words):
