@@ -56,12 +56,15 @@ def pin(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return pinned
 
 
-def link_graph(adjacency: DataFrame, partitions: int | None = None) -> LinkGraph:
+def link_graph(
+    adjacency: DataFrame, partitions: int | None = None, extra_nodes: DataFrame | None = None
+) -> LinkGraph:
     """Build the graph from (node, neighbors) rows: nodes are all pages and all targets.
 
     ``partitions`` defaults to ``spark.sql.shuffle.partitions``, the count the
     per-round aggregation produces, so the state, the links and the gathered
-    ranks all share one partitioning.
+    ranks all share one partitioning. ``extra_nodes`` (a ``node`` column) adds
+    pages that have no line of their own.
     """
     spark = adjacency.sparkSession
     shared_root(spark)
@@ -69,7 +72,11 @@ def link_graph(adjacency: DataFrame, partitions: int | None = None) -> LinkGraph
     edges = adjacency.select(F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
     edges = pin(edges, "src", partitions)
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    names = adjacency.select("node").unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    names = adjacency.select("node").unionByName(edges.select(F.col("dst").alias("node")))
+    if extra_nodes is not None:
+        # Declared pages that appear on no line still take part, as pages without links.
+        names = names.unionByName(extra_nodes.select("node"))
+    names = names.distinct()
     nodes = pin(
         names.join(degree.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.coalesce("deg", F.lit(0)).cast("bigint").alias("deg")),
@@ -95,13 +102,18 @@ def dangling_mass(state: DataFrame) -> float:
     return float(state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
 
 
-def rank_step(graph: LinkGraph, state: DataFrame, damping: float = 0.85, dangling: float | None = None) -> DataFrame:
+def rank_step(
+    graph: LinkGraph, state: DataFrame, damping: float = 0.85, dangling: float | None = None,
+    num_nodes: int | None = None,
+) -> DataFrame:
     """One round: (node, deg, old_rank, rank).
 
     ``dangling`` is the rank held by pages without out-links in ``state``; the
     loop passes the value it already computed with the previous round's change.
+    ``num_nodes`` replaces the counted N in the formula (a fixed N of 4
+    reproduces a four-page hand calculation on any graph).
     """
-    n = graph.n
+    n = num_nodes or graph.n
     if dangling is None:
         dangling = dangling_mass(state)
     shares = state.where(F.col("deg") > 0).select(
@@ -143,13 +155,16 @@ def pagerank(
     relative_tol: float | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
     first_round: int = 1,
+    num_nodes: int | None = None,
 ) -> RankResult:
     """Repeat rounds until the change drops below ``tol`` (strictly), or ``max_iter`` rounds.
 
     ``tol=None`` runs exactly ``max_iter`` rounds. ``relative_tol`` stops instead
     when no rank moves by more than that fraction of itself. ``on_round(i, state)``
-    is called with each round's checkpointed state, to save it.
+    is called with each round's checkpointed state, to save it. ``num_nodes``
+    overrides the counted N in the round and in the change.
     """
+    n = num_nodes or graph.n
     partitions = graph.nodes.rdd.getNumPartitions()
     state = pin(initial_state(graph, init, start), "node", partitions)
     dangling = dangling_mass(state)
@@ -157,8 +172,8 @@ def pagerank(
     rounds = 0
     met = tol is None and relative_tol is None
     for i in range(first_round, first_round + max_iter):
-        stepped = pin(rank_step(graph, state, damping, dangling), "node", partitions)
-        change = rank_change(stepped, graph.n, scale).first()
+        stepped = pin(rank_step(graph, state, damping, dangling, n), "node", partitions)
+        change = rank_change(stepped, n, scale).first()
         dangling = float(change["dangling"])
         rounds += 1
         deltas.append(float(change["delta"]))

@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Bring each group's rows together and sort them by ``order`` inside the group.
+
+    Rows of one group land in one partition, sorted by the keys and then
+    ``order`` (a secondary sort), ready for a writer or a per-partition scan.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
 def top_k_per_group(
     df: DataFrame,
     keys: Sequence[str],

@@ -21,6 +21,11 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite", line_sep:
     writer.text(path)
 
 
+def write_key_value(df: DataFrame, columns: list[str], path: str, mode: str = "overwrite") -> None:
+    """Write the given columns as tab-separated text lines."""
+    write_lines(df.select(tab_line(*columns).alias("line")), path, mode=mode)
+
+
 def tab_line(*cols: Column | str) -> Column:
     """Fields joined by tabs."""
     return F.concat_ws("\t", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])

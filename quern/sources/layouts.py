@@ -130,3 +130,68 @@ def parse_doc_vectors(lines: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("weight"), "reason",
     )
     return good.unionByName(bad)
+
+
+def parse_top_readings(lines: DataFrame) -> DataFrame:
+    """``year<TAB>month<TAB>value``."""
+    f = split_fields(F.col("line"), "\t")
+    year = to_long(F.get(f, 0))
+    month = to_long(F.get(f, 1))
+    value = to_decimal(F.get(f, 2))
+    ok = (F.size(f) == 3) & year.isNotNull() & month.isNotNull() & value.isNotNull()
+    return lines.select(
+        "line_id", "line", year.cast("int").alias("year"), month.cast("int").alias("month"), value.alias("value"),
+        _reason((ok, "not year<TAB>month<TAB>value")).alias("reason"),
+    )
+
+
+def parse_user_vectors(lines: DataFrame) -> DataFrame:
+    """``user<TAB>item:pref,item:pref`` into one row per entry (user_id, item_id, pref)."""
+    user = to_long(before_first(F.col("line"), "\t"))
+    entries = F.filter(F.split(after_first(F.col("line"), "\t"), ",", -1), lambda e: e != "")
+    parsed = F.transform(
+        entries,
+        lambda e: F.struct(
+            to_long(before_first(e, ":")).alias("item_id"),
+            to_decimal(after_first(e, ":")).alias("pref"),
+        ),
+    )
+    ok = (F.instr("line", "\t") > 0) & user.isNotNull() & F.forall(
+        parsed, lambda p: p["item_id"].isNotNull() & p["pref"].isNotNull()
+    )
+    staged = lines.select("line_id", "line", user.alias("user_id"), parsed.alias("entries"),
+                          _reason((ok, "not user<TAB>item:pref,...")).alias("reason"))
+    good = staged.where(F.col("reason").isNull()).select(
+        "line_id", "line", "user_id", F.explode("entries").alias("e"), "reason"
+    ).select("line_id", "line", "user_id", "e.item_id", "e.pref", "reason")
+    bad = staged.where(F.col("reason").isNotNull()).select(
+        "line_id", "line", "user_id", F.lit(None).cast("bigint").alias("item_id"),
+        F.lit(None).cast("double").alias("pref"), "reason",
+    )
+    return good.unionByName(bad)
+
+
+def parse_item_ratings(lines: DataFrame) -> DataFrame:
+    """``item<TAB>user:pref``."""
+    item = to_long(before_first(F.col("line"), "\t"))
+    rest = after_first(F.col("line"), "\t")
+    user = to_long(before_first(rest, ":"))
+    pref = to_decimal(after_first(rest, ":"))
+    ok = (F.instr("line", "\t") > 0) & item.isNotNull() & user.isNotNull() & pref.isNotNull()
+    return lines.select(
+        "line_id", "line", item.alias("item_id"), user.alias("user_id"), pref.alias("pref"),
+        _reason((ok, "not item<TAB>user:pref")).alias("reason"),
+    )
+
+
+def parse_item_scores(lines: DataFrame) -> DataFrame:
+    """``user<TAB>item,score``."""
+    user = to_long(before_first(F.col("line"), "\t"))
+    rest = after_first(F.col("line"), "\t")
+    item = to_long(before_first(rest, ","))
+    score = to_decimal(after_first(rest, ","))
+    ok = (F.instr("line", "\t") > 0) & user.isNotNull() & item.isNotNull() & score.isNotNull()
+    return lines.select(
+        "line_id", "line", user.alias("user_id"), item.alias("item_id"), score.alias("score"),
+        _reason((ok, "not user<TAB>item,score")).alias("reason"),
+    )

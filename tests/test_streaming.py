@@ -14,7 +14,6 @@ from quern.operators import recommend, text
 from quern.operators.ranking import monthly_top_readings, year_bucket
 from quern.plans import jobs
 from quern.sources import parsers
-from quern.sources.lines import read_line_table
 from quern.streaming import jobs as st
 
 
