@@ -4,7 +4,7 @@
   counters per task) proposes candidates; a second pass counts only those
   candidates, joined by broadcast (at most ~1/support rows), so the reported
   counts are exact for every word the summary keeps.
-* Distinct terms: HyperLogLog++ with a relative standard deviation well
+* Distinct terms: a HyperLogLog sketch with a relative standard error well
   under the 2% target.
 * Common-term document frequency: partial counts per term, then the terms
   above the threshold.
@@ -36,9 +36,15 @@ def frequent_words(words: DataFrame, min_share: float = 0.001, slack: float = 0.
     return counts.where(F.col("n_est") >= F.lit(threshold))
 
 
-def distinct_estimate(terms: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """One row ``n_terms_est``: HyperLogLog++ estimate of distinct terms."""
-    return terms.agg(F.approx_count_distinct("term", rsd).cast("bigint").alias("n_terms_est"))
+def distinct_estimate(terms: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row ``n_terms_est``: a HyperLogLog sketch estimate of distinct terms.
+
+    With ``2**16`` buckets the relative standard error is about 0.4%, so the
+    estimate is within 2% with very high probability. Each task keeps one
+    compact sketch, and the sketches are merged.
+    """
+    sketch = F.hll_sketch_agg("term", lg_config_k)
+    return terms.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_terms_est"))
 
 
 def common_document_frequency(df: DataFrame, n: DataFrame, min_share: float = 0.001, slack: float = 0.5) -> DataFrame:

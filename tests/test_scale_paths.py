@@ -135,3 +135,11 @@ def test_dictionary_segmentation_of_mixed_text(spark):
         ("p1", "中国人"), ("p1", "民"), ("p1", "hello"), ("p1", "中"), ("p1", "国"), ("p1", "world2"),
         ("p2", "人民"), ("p2", "人"),
     ])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinct_term_estimate_within_two_percent(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    estimate = b.approx_distinct_terms(spark, d).first()["n_terms_est"]
+    exact = b.df_count_job(spark, d).count()
+    assert abs(estimate - exact) <= 0.02 * exact
