@@ -41,6 +41,7 @@ class RankResult:
     ranks: DataFrame
     rounds: int
     deltas: list[float] = field(default_factory=list)
+    exact_deltas: list[float] = field(default_factory=list)
 
 
 def pin(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -169,6 +170,7 @@ def pagerank(
     state = pin(initial_state(graph, init, start), "node", partitions)
     dangling = dangling_mass(state)
     deltas: list[float] = []
+    exact_deltas: list[float] = []
     rounds = 0
     met = tol is None and relative_tol is None
     for i in range(first_round, first_round + max_iter):
@@ -177,6 +179,7 @@ def pagerank(
         dangling = float(change["dangling"])
         rounds += 1
         deltas.append(float(change["delta"]))
+        exact_deltas.append(float(change["exact_delta"]))
         state = stepped.select("node", "deg", "rank")
         if on_round is not None:
             on_round(i, state)
@@ -192,4 +195,6 @@ def pagerank(
             RuntimeWarning,
             stacklevel=2,
         )
-    return RankResult(ranks=state.select("node", "rank"), rounds=rounds, deltas=deltas)
+    return RankResult(
+        ranks=state.select("node", "rank"), rounds=rounds, deltas=deltas, exact_deltas=exact_deltas
+    )

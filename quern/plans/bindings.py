@@ -249,6 +249,18 @@ def rank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.rank_change(second, graph.n).select("delta", "exact_delta")
 
 
+def pagerank_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every round of the default link-ranking run: (round, delta, exact_delta).
+
+    Shows how fast the stop rule is met and how far the truncated change is
+    from the exact one; the rows are the per-round aggregates the loop
+    already computes.
+    """
+    result = pr.pagerank(_graph(spark, data_dir))
+    rows = [(i + 1, d, e) for i, (d, e) in enumerate(zip(result.deltas, result.exact_deltas))]
+    return spark.createDataFrame(rows, "round int, delta double, exact_delta double")
+
+
 def read_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved ranking round parsed: (line_id, node, rank, neighbors)."""
     return parsers.accepted(parsers.parse_rank_state(_lines(spark, data_dir, "rank_state_lines"))).select(

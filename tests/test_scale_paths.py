@@ -143,3 +143,14 @@ def test_distinct_term_estimate_within_two_percent(spark, data_root, folder):
     estimate = b.approx_distinct_terms(spark, d).first()["n_terms_est"]
     exact = b.df_count_job(spark, d).count()
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_convergence_trace_agrees_with_rank_delta(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    trace = b.pagerank_convergence_trace(spark, d).orderBy("round").collect()
+    assert all(r["delta"] >= 0.001 for r in trace[:-1]) and trace[-1]["delta"] < 0.001
+    second = b.rank_delta(spark, d).first()
+    assert trace[1]["delta"] == pytest.approx(second["delta"], rel=1e-12)
+    assert trace[1]["exact_delta"] == pytest.approx(second["exact_delta"], rel=1e-12)
+    ranks = b.pagerank_job(spark, d).first()
+    assert ranks["rounds"] == len(trace)
