@@ -62,21 +62,6 @@ def split_fields(c: Column, sep: str) -> Column:
     return F.split(c, _quote(sep), -1)
 
 
-def split_drop_trailing(c: Column, sep_regex: str) -> Column:
-    """Split like Java's ``String.split``: empty fields at the end are dropped.
-
-    An empty string gives one empty field; a string made only of separators gives none.
-    """
-    parts = F.split(c, sep_regex, -1)
-    last_kept = F.array_position(
-        F.reverse(F.transform(parts, lambda p: p != "")), True
-    )
-    kept = F.when(last_kept == 0, F.array().cast("array<string>")).otherwise(
-        F.slice(parts, 1, F.size(parts) - last_kept + 1)
-    )
-    return F.when(c == "", F.array(F.lit(""))).otherwise(kept)
-
-
 def before_first(c: Column, sep: str) -> Column:
     """Text before the first ``sep``; the whole text if there is none."""
     return F.substring_index(c, sep, 1)

@@ -18,7 +18,6 @@ from quern.functions.text import (
     after_first,
     before_first,
     before_last,
-    is_decimal,
     split_fields,
     strip_controls,
     to_decimal,
