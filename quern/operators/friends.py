@@ -30,7 +30,7 @@ def direct_pairs(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def friend_pairs(edges: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def friend_pairs(edges: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every pair a < b of different names in one user's list, with that user: (via, a, b)."""
     left = edges.select(F.col("src").alias("via"), F.col("dst").alias("a"))
     right = edges.select(F.col("src").alias("via"), F.col("dst").alias("b"))
@@ -38,7 +38,7 @@ def friend_pairs(edges: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -
     return pairs.where(F.col("a") < F.col("b")).select("via", "a", "b")
 
 
-def mutual_friend_counts(edges: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def mutual_friend_counts(edges: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Pairs of non-friends and the number of lists naming both: (a, b, mutual)."""
     counted = friend_pairs(edges, rows_per_task).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("mutual")

@@ -29,7 +29,7 @@ def item_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select("item_id", "user_id", "pref")
 
 
-def item_pairs(ratings: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def item_pairs(ratings: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """All ordered pairs of one user's rating rows, each row with itself included."""
     left = ratings.select("user_id", F.col("item_id").alias("item_a"), F.col("line_id").alias("_la"))
     right = ratings.select("user_id", F.col("item_id").alias("item_b"))
@@ -43,7 +43,7 @@ def user_item_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_cooccurrence(ratings: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def item_cooccurrence(ratings: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Symmetric co-occurrence counts, diagonal included: (item_a, item_b, n)."""
     counts = user_item_counts(ratings)
     left = counts.select("user_id", F.col("item_id").alias("item_a"), F.col("c").alias("ca"))
@@ -55,7 +55,7 @@ def item_cooccurrence(ratings: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_
 
 
 def item_scores(
-    ratings: DataFrame, cooccurrence: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    ratings: DataFrame, cooccurrence: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:
     """Each user's score for every item reachable through co-occurrence: (user_id, item_id, score)."""
     prefs = user_item_counts(ratings).select("user_id", F.col("item_id").alias("item_a"), "p")

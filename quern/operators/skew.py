@@ -1,14 +1,23 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key produces a large share of the output.
 
-A plain shuffle join sends every row of a key to one task. When one user,
-item or friend list holds a third of the data, that task does a third of the
-work (and, for self-joins, a third squared). ``salted_join`` counts rows per key
-first, and for each key with more than ``rows_per_task`` rows on the left side
-spreads the left rows over several salt values while copying the right rows
-to each of them. The result equals the plain join.
+A plain shuffle join sends every row of a key to one task, so that task
+produces ``left_rows(key) * right_rows(key)`` joined rows. When one user,
+item or friend list is hot, that product dwarfs every other task (for a
+self-join it is the square of the key's rows). ``salted_join`` counts the rows
+of each key on both sides first; a key whose product exceeds
+``rows_per_task`` has its left rows spread over several salt values, and its
+right rows copied to each of them, so each task produces about
+``rows_per_task`` joined rows. The result equals the plain join.
 
-The table of hot keys is broadcast: it can hold at most
-``rows(left) / rows_per_task`` rows, which bounds its size.
+By default ``rows_per_task`` follows the data: the total number of joined
+rows (known from the key counts, inside the plan) divided by four times the
+shuffle partitions, and never below ``MIN_ROWS_PER_TASK``. So no key's work
+exceeds a fair share of one task however the data grows.
+
+The table of hot keys is broadcast. Its size is bounded: every hot key
+contributes more than ``rows_per_task`` rows to the output, so there are at
+most ``output_rows / rows_per_task`` of them (at most four per shuffle
+partition with the default).
 """
 
 from __future__ import annotations
@@ -18,14 +27,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_ROWS_PER_TASK = None
+MIN_ROWS_PER_TASK = 50_000
+TASKS_PER_PARTITION = 4
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows and the number of splits each needs."""
-    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > rows_per_task).select(
-        *on, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_splits")
+def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int | None) -> DataFrame:
+    """Keys whose joined rows exceed the per-task share, with the number of splits each needs."""
+    lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
+    sizes = lc.join(rc, list(on)).select(
+        *on, "_l", (F.col("_l").cast("double") * F.col("_r").cast("double")).alias("_p")
+    )
+    if rows_per_task is None:
+        tasks = TASKS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = sizes.agg(
+            F.greatest(F.coalesce(F.sum("_p"), F.lit(0.0)) / F.lit(float(tasks)), F.lit(float(MIN_ROWS_PER_TASK)))
+            .alias("_share")
+        )
+        sizes = sizes.crossJoin(F.broadcast(share))
+    else:
+        sizes = sizes.withColumn("_share", F.lit(float(rows_per_task)))
+    return sizes.where(F.col("_p") > F.col("_share")).select(
+        *on, F.least(F.ceil(F.col("_p") / F.col("_share")), F.col("_l")).cast("int").alias("_splits")
     )
 
 
@@ -33,7 +57,7 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on the columns ``on``, salting hot keys.
 
@@ -41,8 +65,8 @@ def salted_join(
     assigns the same salts.
     """
     on = list(on)
-    hot = F.broadcast(hot_keys(left, on, rows_per_task))
-    left_cols = [c for c in left.columns]
+    hot = F.broadcast(hot_keys(left, right, on, rows_per_task))
+    left_cols = list(left.columns)
     salted_left = left.join(hot, on, "left").withColumn(
         "_salt",
         F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
