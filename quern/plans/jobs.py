@@ -34,6 +34,18 @@ def _quarantine(parsed: DataFrame, out: str) -> None:
     parsers.rejected(parsed).write.mode("overwrite").parquet(f"{out}/rejected")
 
 
+def _parse_once(parsed: DataFrame, out: str, name: str) -> DataFrame:
+    """Save compact parsed rows once, write the quarantine from them, return the accepted rows.
+
+    The line text is kept only for rejected lines, so the saved table is small
+    next to the input, and the input is scanned and parsed a single time.
+    """
+    slim = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    saved = stage(slim, f"{out}/_typed/{name}")
+    _quarantine(saved, out)
+    return parsers.accepted(saved).drop("line")
+
+
 # ---------------------------------------------------------------- word count
 
 
@@ -52,9 +64,8 @@ def monthly_top_readings_job(spark: SparkSession, readings_path: str, out: str,
 
     Writes ``<out>/rejected`` (quarantined lines) and ``<out>/buckets/bucket=B``.
     """
-    parsed = parsers.parse_readings(read_line_table(spark, readings_path))
-    _quarantine(parsed, out)
-    top = monthly_top_readings(parsers.accepted(parsed), k=k, month_base=0)
+    readings = _parse_once(parsers.parse_readings(read_line_table(spark, readings_path)), out, "readings")
+    top = monthly_top_readings(readings, k=k, month_base=0)
     typed = _typed(top.withColumn("bucket", year_bucket(F.col("year"))), out, "top_readings")
     sink.write_year_buckets(typed, f"{out}/buckets")
     return typed
@@ -264,7 +275,7 @@ def read_ratings(spark: SparkSession, ratings_path: str, out: str | None = None)
     """Accepted ratings (line_id, user_id, item_id, pref); quarantines the rest under ``out``."""
     parsed = parsers.parse_ratings(read_line_table(spark, ratings_path))
     if out is not None:
-        _quarantine(parsed, out)
+        return _parse_once(parsed, out, "parsed_ratings").select("line_id", "user_id", "item_id", "pref")
     return parsers.accepted(parsed).select("line_id", "user_id", "item_id", "pref")
 
 
@@ -283,7 +294,7 @@ def user_vector_job(spark: SparkSession, ratings_path: str, out: str) -> DataFra
 
 def cooccurrence_job(spark: SparkSession, ratings_path: str, out: str) -> DataFrame:
     """Item co-occurrence counts; writes ``item_a:item_b<TAB>n`` to ``<out>/cooccurrence``."""
-    ratings = _typed(read_ratings(spark, ratings_path, out), out, "ratings")
+    ratings = read_ratings(spark, ratings_path, out)
     cooc = _typed(recommend.item_cooccurrence(ratings), out, "cooccurrence")
     sink.write_lines(cooc.select(sink.cooccurrence_line().alias("line")), f"{out}/cooccurrence")
     return cooc
@@ -302,7 +313,7 @@ def recommend_items_job(spark: SparkSession, ratings_path: str, out: str) -> Dat
     Writes each stage under ``out`` and the scores as ``user<TAB>item,score``
     to ``<out>/scores``.
     """
-    ratings = stage(read_ratings(spark, ratings_path, out), f"{out}/_typed/ratings")
+    ratings = read_ratings(spark, ratings_path, out)
     vectors = recommend.user_vectors(ratings)
     sink.write_lines(
         vectors.select(sink.user_vector_line(F.col("user_id"), F.col("prefs")).alias("line")),

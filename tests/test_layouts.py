@@ -14,7 +14,7 @@ def _back(spark, parse, folder, cols):
 
 def test_recommender_stages_round_trip(spark, data_root, scratch):
     scores = jobs.recommend_items_job(spark, f"{data_root}/sf0.001/rating_lines.parquet", scratch)
-    ratings = spark.read.parquet(f"{scratch}/_typed/ratings")
+    ratings = spark.read.parquet(f"{scratch}/_typed/parsed_ratings").where("reason IS NULL")
     cooc = spark.read.parquet(f"{scratch}/_typed/cooccurrence")
     checks = [
         (layouts.parse_item_scores, "scores", ["user_id", "item_id", "score"], scores),
