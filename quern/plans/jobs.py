@@ -149,7 +149,12 @@ def _run_rank_job(
     tol: float, max_iter: int,
 ) -> RankJobResult:
     graph = pr.link_graph(adjacency.select("node", "neighbors"))
-    links = adjacency.groupBy("node").agg(F.flatten(F.collect_list("neighbors")).alias("links"))
+    # Each page's links, built once and partitioned like the rank state, for the per-round text.
+    links = pr.pin(
+        adjacency.groupBy("node").agg(F.flatten(F.collect_list("neighbors")).alias("links")),
+        "node",
+        graph.nodes.rdd.getNumPartitions(),
+    )
     done = _last_saved_round(spark, out)
     if done:
         # Ranks are saved with their exact decimal form, so resuming loses nothing.
@@ -176,9 +181,7 @@ def pagerank_job(spark: SparkSession, links_path: str, out: str, tol: float = 0.
 
 def pagerank_restart_job(spark: SparkSession, rank_state_path: str, out: str, tol: float = 0.001, max_iter: int = 100) -> RankJobResult:
     """Resume link ranking from a saved round; lines without a finite rank are quarantined."""
-    parsed = parsers.parse_rank_state(read_line_table(spark, rank_state_path))
-    _quarantine(parsed, out)
-    good = parsers.accepted(parsed)
+    good = _parse_once(parsers.parse_rank_state(read_line_table(spark, rank_state_path)), out, "rank_state")
     return _run_rank_job(spark, good.select("node", "neighbors"), out, good.select("node", "rank"), tol, max_iter)
 
 
