@@ -154,3 +154,36 @@ def test_convergence_trace_agrees_with_rank_delta(spark, data_root):
     assert trace[1]["exact_delta"] == pytest.approx(second["exact_delta"], rel=1e-12)
     ranks = b.pagerank_job(spark, d).first()
     assert ranks["rounds"] == len(trace)
+
+
+def test_restart_matches_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    parsed = parsers.parse_rank_state(spark.read.parquet(f"{d}/rank_state_lines.parquet"))
+    rows = parsers.accepted(parsed).collect()
+    edges = [(r["node"], t) for r in rows for t in r["neighbors"]]
+    nodes = sorted({r["node"] for r in rows} | {t for _, t in edges})
+    index = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    deg = np.zeros(n)
+    for s, _ in edges:
+        deg[index[s]] += 1
+    r = np.ones(n)
+    for row in rows:
+        r[index[row["node"]]] = row["rank"]
+    rounds = 0
+    while True:
+        new = np.zeros(n)
+        for s, t in edges:
+            new[index[t]] += r[index[s]] / deg[index[s]]
+        new = 0.15 / n + 0.85 * (new + r[deg == 0].sum() / n)
+        rounds += 1
+        delta = np.floor(np.abs(new - r) * 1000).sum() / (1000 * n)
+        r = new
+        if delta < 0.001 or rounds == 100:
+            break
+    got = b.pagerank_restart_job(spark, d).collect()
+    assert {row["rounds"] for row in got} == {rounds}
+    ranks = {row["node"]: row["rank"] for row in got}
+    assert ranks.keys() == set(nodes)
+    for k, i in index.items():
+        assert ranks[k] == pytest.approx(r[i], rel=1e-9)
