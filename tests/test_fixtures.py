@@ -1,4 +1,4 @@
-"""Small worked examples with hand-computed results."""
+"""Small worked examples with hand-computed results; every input here is made up for the tests."""
 
 import math
 
