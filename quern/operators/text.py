@@ -36,6 +36,21 @@ def word_count(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     return split_words(lines, keep_empty).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_by_file(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """Occurrences of every token per source file: (file, word, n).
+
+    Tokens as in ``split_words``. Shows which files carry unusual tokens, such
+    as the empty token of blank or badly spaced lines.
+    """
+    kept = lines.where(~F.col("line").rlike("^ +$"))
+    words = kept.select(
+        "file", F.explode(F.split(F.regexp_replace("line", " +$", ""), " ", -1)).alias("word")
+    )
+    if not keep_empty:
+        words = words.where(F.col("word") != "")
+    return words.groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words by count, then word: (pos, word, n)."""
     ranked = top_k(counts, [F.col("n").desc(), F.col("word").asc()], k)

@@ -78,6 +78,11 @@ def word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.word_count_job(spark, _table(data_dir, "post_lines"), new_job_folder(spark, "word_count"))
 
 
+def word_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of the post lines per source file: (file, word, n)."""
+    return text.word_count_by_file(_lines(spark, data_dir, "post_lines"))
+
+
 def nonempty_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts without the empty token: (word, n)."""
     return text.word_count(_lines(spark, data_dir, "post_lines"), keep_empty=False)
