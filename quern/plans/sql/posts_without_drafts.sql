@@ -1,2 +1,2 @@
 -- Post lines whose file name does not contain _drafts.
-SELECT line_id, file, line FROM post_lines WHERE strpos(file, '_drafts') = 0
+SELECT line_id, file, line FROM post_lines WHERE file IS NULL OR strpos(file, '_drafts') = 0

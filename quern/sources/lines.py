@@ -73,5 +73,9 @@ def union_inputs(named: dict[str, DataFrame]) -> DataFrame:
 
 
 def exclude_files(lines: DataFrame, name_contains: str) -> DataFrame:
-    """Drop the lines whose source file name contains the given text (case-sensitive)."""
-    return lines.where(~F.col("file").contains(name_contains))
+    """Drop the lines whose source file name contains the given text (case-sensitive).
+
+    A line without a file name does not contain the text and is kept. The
+    condition is pushed down to Parquet scans.
+    """
+    return lines.where(F.col("file").isNull() | ~F.col("file").contains(name_contains))

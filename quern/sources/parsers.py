@@ -44,10 +44,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _reason(*checks: tuple[Column, str]) -> Column:
-    """The first failing check's message, or null when every check passes."""
+    """The first failing check's message, or null when every check passes.
+
+    A check that cannot be decided (null, as for a missing line) fails.
+    """
     expr = None
     for ok, message in reversed(checks):
-        expr = F.when(~ok, F.lit(message)).otherwise(expr if expr is not None else F.lit(None))
+        failed = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(failed, F.lit(message)).otherwise(expr if expr is not None else F.lit(None))
     return expr.cast("string")
 
 

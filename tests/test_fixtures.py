@@ -188,3 +188,12 @@ def test_sparse_matrix_reader(spark):
     good = {r["doc_id"]: [tuple(f) for f in r["features"]] for r in parsers.accepted(parsed).collect()}
     assert good == {"7": [(0, 1.5), (3, 2.0)], "8": []}
     assert sorted(r["line_id"] for r in parsers.rejected(parsed).collect()) == [4, 5]
+
+
+def test_missing_lines_are_rejected_not_accepted(spark):
+    lines = spark.createDataFrame([(1, "f", None), (2, "f", "d1\tok")], "line_id bigint, file string, line string")
+    docs = parsers.parse_documents(lines)
+    assert [r["line_id"] for r in parsers.accepted(docs).collect()] == [2]
+    assert [r["line_id"] for r in parsers.rejected(docs).collect()] == [1]
+    for parse in (parsers.parse_readings, parsers.parse_ratings, parsers.parse_rank_state):
+        assert parsers.accepted(parse(lines.where("line_id = 1"))).count() == 0
