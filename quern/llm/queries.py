@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import token_files
+from quern.llm import decontamination, sharding, token_files
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
 #: The id that marks the end of a document in token files.
 END_ID = 1
+SHARDS = 8
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -45,3 +46,26 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    found = decontamination.contamination(
+        _table(spark, data_dir, "documents", "doc_id", "text"), _table(spark, data_dir, "benchmark", "item_id", "text")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of equal row counts, in a reproducible random order."""
+    placed = sharding.assign_shards(_table(spark, data_dir, "documents", "doc_id", "text"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
