@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, sharding, token_files
+from quern.llm import decontamination, line_dedup, line_quality, sharding, token_files
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
@@ -69,3 +69,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether it survives line-by-line cleaning."""
+    judged = _table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", line_quality.line_quality("text").alias("q"))
+    return judged.select("doc_id", "q.*").drop("cleaned")
