@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, line_dedup, line_quality, sharding, token_files
+from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, token_files
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
@@ -80,3 +80,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it survives line-by-line cleaning."""
     judged = _table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", line_quality.line_quality("text").alias("q"))
     return judged.select("doc_id", "q.*").drop("cleaned")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, with weak parts only where complementary ones are near."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *(secret_scan.count_kind("strong", k).alias(f"n_{k}") for k in secret_scan.STRONG),
+        F.sha2(secret_scan.span_list("strong").cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_list("spans").alias("spans"),
+    )
