@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, token_files
+from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, token_files, toxicity
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
@@ -91,3 +91,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_list("strong").cast("binary"), 256).alias("base_sha256"),
         secret_scan.span_list("spans").alias("spans"),
     )
+
+
+def _held_out(doc_id: str) -> Column:
+    """One document in five is kept from fitting, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def fitted_toxicity(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.Model:
+    """A toxicity model of ``docs``, fitted on the labels that are not held out."""
+    return toxicity.fit(docs.select("doc_id", "text"), _table(spark, data_dir, "labels", "doc_id", "toxic").where(~_held_out("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    scored = docs.select("doc_id", fitted_toxicity(spark, data_dir, docs).score("text").alias("score"))
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
