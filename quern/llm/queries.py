@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, token_files, toxicity
+from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, shingle_join, token_files, toxicity
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
@@ -108,3 +108,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     scored = docs.select("doc_id", fitted_toxicity(spark, data_dir, docs).score("text").alias("score"))
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85% similar."""
+    return shingle_join.similar_groups(_table(spark, data_dir, "documents", "doc_id", "text"))
