@@ -7,8 +7,8 @@ of at least ``percent`` / 100. The join finds every such link's group:
    (``shingles.shared_keys``), and a point: the counts of its members by group.
 2. Within each key, every node is compared with the key's smallest one.
    Verified links join nodes into first components.
-3. Pairs in a key whose components differ are searched with an R-tree over
-   their points. The members that two sets have in common are no more than the
+3. Keys with the same smallest node are taken together. Pairs among their
+   nodes whose components differ are searched with an R-tree over their points. The members that two sets have in common are no more than the
    sum of the smaller counts, which prunes boxes of points, then pairs.
 4. Pairs that survive are verified on the texts.
 
@@ -139,7 +139,7 @@ def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
 
         def close(table: pa.Table) -> Iterator[pa.RecordBatch]:
             columns = {c: table[c].to_numpy() for c in ("key", "i", "j", "tile", "node", "root", "n")}
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+            points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
             cuts = np.flatnonzero((np.diff(columns["key"]) != 0) | (np.diff(columns["i"]) != 0) | (np.diff(columns["j"]) != 0)) + 1
             found = []
             for a, b in zip([0, *cuts], [*cuts, len(points)], strict=True):
@@ -189,7 +189,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     links = _verified(stars, sets, docs, words, percent, f"{folder}/stars")
     roots = stage(components(links), f"{folder}/roots")
 
-    placed = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    # Keys with the same smallest node mostly hold the same group: searched as one, each pair comes up once.
+    placed = members.select(F.col("first").alias("key"), "node").distinct().join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("key").agg(F.count(F.lit(1)).alias("c"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key", "c")
     rows = placed.join(_small(stage(split, f"{folder}/split")), "key").join(points, "node")
     more = _verified(_tree_pairs(rows, percent), sets, docs, words, percent, f"{folder}/pairs")

@@ -6,7 +6,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 #: Coordinates of a count vector.
-GROUPS = 64
+GROUPS = 256
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 def counts(hashes: np.ndarray) -> np.ndarray:
     """How many members fall into each of ``GROUPS`` groups."""
-    return np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+    return np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
 
 
 def most_different(n: int, percent: int) -> int:
