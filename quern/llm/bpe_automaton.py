@@ -40,8 +40,9 @@ from quern.llm.columns import joined, packed, slices
 #: White space of Unicode; ``str.split`` also cuts at the four separators U+001C to U+001F.
 SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-#: Words kept by a worker; beyond it the memory starts afresh, which changes speed only.
-KEPT_WORDS = 700_000
+#: Words, and chunks of text, kept by a worker; beyond it the memory starts afresh, which changes speed only.
+KEPT_WORDS = 350_000
+KEPT_CHUNKS = 150_000
 LAST_LATIN = "\u024f"
 NO_LABEL = -2  # the start of a word; no merge removes arcs there
 NEVER = 1 << 60
@@ -155,8 +156,6 @@ class TextEncoder(dict):
         self.letters = byte_letters()
         self.rules = Tokenizer.from_str(tokenizer_json)
         self.words: dict[str, bytes] = {}
-        names = model["vocab"] | special
-        self.names = pa.array([x for x, _ in sorted(names.items(), key=lambda x: x[1])])
 
     def _split(self, part: str) -> list[str]:
         """The words of a chunk, in byte letters.
@@ -191,7 +190,7 @@ class TextEncoder(dict):
                 out += map(self._word, self._split(part))
         ids = b"".join(out)
         if len(chunk) < 40:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= KEPT_CHUNKS:
                 self.clear()
             self[chunk] = ids
         return ids
@@ -200,11 +199,19 @@ class TextEncoder(dict):
         """Ids of a text as little-endian unsigned 32-bit numbers."""
         return b"".join(map(self.__getitem__, chunks(text))) if text else b""
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The labels of each row's packed ids, joined by blanks."""
-        numbers, starts = packed(ids, "<u4")
-        labels = self.names.take(pa.array(numbers))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), labels), " ")
+
+def decode_ids(ids: pa.Array, names: pa.Array) -> pa.Array:
+    """The labels of each row's packed ids, joined by blanks."""
+    numbers, starts = packed(ids, "<u4")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), names.take(pa.array(numbers))), " ")
+
+
+@lru_cache(maxsize=2)
+def label_names(tokenizer_json: str) -> pa.Array:
+    """All labels in order of their ids."""
+    spec = json.loads(tokenizer_json)
+    names = spec["model"]["vocab"] | {x["content"]: x["id"] for x in spec["added_tokens"]}
+    return pa.array(sorted(names, key=names.get))
 
 
 @lru_cache(maxsize=2)
@@ -228,9 +235,9 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = text_encoder(spec.value)
+            names = label_names(spec.value)
             for column in ids:
-                yield joined([encoder.decode(x) for x in slices(column)], pa.string())
+                yield joined([decode_ids(x, names) for x in slices(column)], pa.string())
 
         self._encode, self._decode = encode, decode
 
