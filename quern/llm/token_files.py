@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quern.llm import huffman
-from quern.llm.bpe_automaton import chunks
+from quern.llm.bpe_automaton import LAST_LATIN, chunks
 from quern.llm.columns import packed
 from quern.workspace import new_job_folder
 
@@ -49,23 +49,35 @@ DOCUMENTS = "part int, first bigint, doc_id bigint, n_tokens int, ids binary"
 class ChunkTokenizer:
     """Ids of texts from the tokenizers library, which is asked once for each chunk between white space.
 
-    The tokenizer must drop white space, so that no token spans two chunks.
+    The tokenizer must drop white space and case, and cut words from punctuation.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids: dict[str, bytes] = {}
 
+    @staticmethod
+    def _parts(chunk: str) -> tuple[str, ...]:
+        """A plain word in lower case and the stop or comma after it, which are tokens of their own; else the chunk."""
+        if chunk.isalpha() and max(chunk) <= LAST_LATIN:
+            return (chunk.lower(),)
+        if chunk[-1] in ".," and chunk[:-1].isalpha() and max(chunk) <= LAST_LATIN:
+            return chunk[:-1].lower(), chunk[-1]
+        return (chunk,)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids (unsigned 32-bit) of each text."""
         cut = [chunks(x) if x else [] for x in texts]
         if len(self.ids) > KEPT_CHUNKS:
             self.ids.clear()
-        new = list({x for row in cut for x in row} - self.ids.keys())
-        for at in range(0, len(new), 2000):
-            some = new[at : at + 2000]
-            for chunk, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.ids[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = {x: self._parts(x) for x in {x for row in cut for x in row} - self.ids.keys()}
+        words = list({x for parts in new.values() for x in parts} - self.ids.keys())
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        for chunk, parts in new.items():
+            self.ids[chunk] = b"".join([self.ids[x] for x in parts])
         return [b"".join(map(self.ids.__getitem__, row)) for row in cut]
 
 
