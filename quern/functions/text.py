@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. NaN, infinities and hex forms do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Default terms: each Han character alone, or a run of other letters and digits.
 TERM_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"

@@ -20,7 +20,7 @@ from quern.functions.text import HAN_RUN_OR_WORD_PATTERN
 MAX_DICTIONARY_TERMS = 5_000_000
 MAX_DICTIONARY_BYTES = 256 * 1024 * 1024
 
-_HAN_ONLY = r"^\p{IsHan}+$"
+_HAN_ONLY = r"^\p{IsHan}+\z"
 
 
 def han_words(lexicon: DataFrame) -> set[str]:

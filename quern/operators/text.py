@@ -24,9 +24,9 @@ def split_words(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     Leading or repeated spaces give empty tokens, trailing spaces give none, an
     empty line gives one empty token and a line of only spaces gives none.
     """
-    kept = lines.where(~F.col("line").rlike("^ +$"))
+    kept = lines.where(~F.col("line").rlike(r"^ +\z"))
     words = kept.select(
-        F.explode(F.split(F.regexp_replace("line", " +$", ""), " ", -1)).alias("word")
+        F.explode(F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)).alias("word")
     )
     return words if keep_empty else words.where(F.col("word") != "")
 
@@ -42,9 +42,9 @@ def word_count_by_file(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     Tokens as in ``split_words``. Shows which files carry unusual tokens, such
     as the empty token of blank or badly spaced lines.
     """
-    kept = lines.where(~F.col("line").rlike("^ +$"))
+    kept = lines.where(~F.col("line").rlike(r"^ +\z"))
     words = kept.select(
-        "file", F.explode(F.split(F.regexp_replace("line", " +$", ""), " ", -1)).alias("word")
+        "file", F.explode(F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)).alias("word")
     )
     if not keep_empty:
         words = words.where(F.col("word") != "")

@@ -3,7 +3,7 @@
 Every job takes its input path(s) and an output folder, writes its text
 outputs (and a quarantine of rejected lines where its reader rejects any)
 under that folder, and returns the typed result. The typed result is first
-written as Parquet under ``<out>/_typed`` and read back, so the text writes
+written as Parquet in a folder of the run's own and read back, so the text writes
 and the caller's actions all start from the saved rows instead of
 recomputing the plan.
 """
@@ -21,13 +21,13 @@ from quern.operators.ranking import monthly_top_readings, year_bucket
 from quern.sinks import text as sink
 from quern.sources import layouts, parsers
 from quern.sources.lines import exclude_files, read_line_table, read_lines
-from quern.workspace import list_folders, path_exists, stage
+from quern.workspace import list_folders, new_job_folder, path_exists, stage
 
 CORPUS_SIZE_FOLDER = "_corpus_size"
 
 
-def _typed(df: DataFrame, out: str, name: str) -> DataFrame:
-    return stage(df, f"{out}/_typed/{name}")
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    return stage(df, f"{new_job_folder(df.sparkSession, 'typed')}/{name}")
 
 
 def _quarantine(parsed: DataFrame, out: str) -> None:
@@ -41,7 +41,7 @@ def _parse_once(parsed: DataFrame, out: str, name: str) -> DataFrame:
     next to the input, and the input is scanned and parsed a single time.
     """
     slim = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    saved = stage(slim, f"{out}/_typed/{name}")
+    saved = _typed(slim, name)
     _quarantine(saved, out)
     return parsers.accepted(saved).drop("line")
 
@@ -51,7 +51,7 @@ def _parse_once(parsed: DataFrame, out: str, name: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, lines_path: str, out: str, keep_empty: bool = True) -> DataFrame:
     """Count space-separated tokens of every line; write ``word<TAB>n`` to ``<out>/word_counts``."""
-    counts = _typed(text.word_count(read_line_table(spark, lines_path), keep_empty), out, "word_counts")
+    counts = _typed(text.word_count(read_line_table(spark, lines_path), keep_empty), "word_counts")
     sink.write_lines(counts.select(sink.word_count_line().alias("line")), f"{out}/word_counts")
     return counts
 
@@ -66,7 +66,7 @@ def monthly_top_readings_job(spark: SparkSession, readings_path: str, out: str,
     """
     readings = _parse_once(parsers.parse_readings(read_line_table(spark, readings_path)), out, "readings")
     top = monthly_top_readings(readings, k=k, month_base=0)
-    typed = _typed(top.withColumn("bucket", year_bucket(F.col("year"))), out, "top_readings")
+    typed = _typed(top.withColumn("bucket", year_bucket(F.col("year"))), "top_readings")
     sink.write_year_buckets(typed, f"{out}/buckets")
     return typed
 
@@ -81,8 +81,8 @@ def friend_edges(spark: SparkSession, friends_path: str) -> DataFrame:
 
 def friend_mutual_count_job(spark: SparkSession, friends_path: str, out: str) -> DataFrame:
     """Mutual friend counts of non-friends; writes ``a<TAB>b<TAB>mutual`` to ``<out>/mutual_counts``."""
-    edges = _typed(friend_edges(spark, friends_path), out, "edges")
-    mutual = _typed(friends.mutual_friend_counts(edges), out, "mutual_counts")
+    edges = _typed(friend_edges(spark, friends_path), "edges")
+    mutual = _typed(friends.mutual_friend_counts(edges), "mutual_counts")
     sink.write_lines(mutual.select(sink.mutual_count_line().alias("line")), f"{out}/mutual_counts")
     return mutual
 
@@ -95,7 +95,7 @@ def friend_suggestion_job(spark: SparkSession, friends_path: str, out: str) -> D
     """
     friend_mutual_count_job(spark, friends_path, out)
     saved = parsers.accepted(layouts.parse_mutual_counts(read_lines(spark, f"{out}/mutual_counts")))
-    ranked = _typed(friends.ranked_suggestions(saved.select("a", "b", "mutual")), out, "suggestions")
+    ranked = _typed(friends.ranked_suggestions(saved.select("a", "b", "mutual")), "suggestions")
     sink.write_lines(friend_list_lines(ranked), f"{out}/friend_lists")
     return ranked
 
@@ -165,7 +165,7 @@ def _run_rank_job(
         on_round=_round_saver(links, out), first_round=done + 1,
     )
     rounds = done + result.rounds
-    ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), out, f"ranks-round-{rounds:04d}")
+    ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), f"ranks-round-{rounds:04d}")
     return RankJobResult(ranks=ranks, rounds=rounds, deltas=result.deltas)
 
 
@@ -197,7 +197,7 @@ def tf_count_job(spark: SparkSession, posts_path: str, out: str) -> DataFrame:
     parsed = parsers.parse_documents(read_line_table(spark, posts_path))
     _quarantine(parsed, out)
     docs = parsers.accepted(parsed)
-    tf = _typed(text.term_frequency(text.segment_terms(docs)), out, "term_counts")
+    tf = _typed(text.term_frequency(text.segment_terms(docs)), "term_counts")
     sink.write_lines(tf.select(sink.term_count_line().alias("line")), f"{out}/term_counts")
     sink.write_lines(
         text.document_count(docs).select(sink.corpus_size_line().alias("line")).coalesce(1),
@@ -232,7 +232,7 @@ def tfidf_weight_job(
     tf = read_saved_term_counts(spark, term_counts_folder)
     n = read_saved_corpus_size(spark, term_counts_folder)
     df = parsers.accepted(layouts.parse_doc_frequencies(read_lines(spark, df_path))).select("term", "df")
-    weights = _typed(text.tfidf_weights(tf, df, n, idf), out, "weights")
+    weights = _typed(text.tfidf_weights(tf, df, n, idf), "weights")
     vectors = text.document_vectors(weights)
     sink.write_lines(
         vectors.select(sink.doc_vector_line(F.col("doc_id"), F.col("weights")).alias("line")),
@@ -257,12 +257,12 @@ def tfidf_matrix_job(spark: SparkSession, posts_path: str, out: str) -> DataFram
     parsed = parsers.parse_documents(read_line_table(spark, posts_path))
     _quarantine(parsed, out)
     docs = parsers.accepted(parsed)
-    terms = _typed(text.segment_terms(docs), out, "terms")
+    terms = _typed(text.segment_terms(docs), "terms")
     tf = text.term_frequency(terms)
     df = text.document_frequency(tf)
-    vocab = _typed(vocabulary(terms, df), out, "vocabulary")
+    vocab = _typed(vocabulary(terms, df), "vocabulary")
     weights = text.tfidf_weights(tf, df, text.document_count(docs), idf="log2")
-    rows = _typed(sparse_rows(weights, vocab, docs.select("doc_id").distinct()), out, "matrix")
+    rows = _typed(sparse_rows(weights, vocab, docs.select("doc_id").distinct()), "matrix")
     sink.write_lines(
         rows.select(matrix_line(F.col("doc_id"), F.col("features")).alias("line")),
         f"{out}/matrix", line_sep="\r\n",
@@ -287,7 +287,7 @@ def user_vector_job(spark: SparkSession, ratings_path: str, out: str) -> DataFra
 
     ``out`` should be a fresh folder: the job only adds to it.
     """
-    vectors = _typed(recommend.user_vectors(read_ratings(spark, ratings_path, out)), out, "user_vectors")
+    vectors = _typed(recommend.user_vectors(read_ratings(spark, ratings_path, out)), "user_vectors")
     sink.write_lines(
         vectors.select(sink.user_vector_line(F.col("user_id"), F.col("prefs")).alias("line")),
         f"{out}/user_vectors",
@@ -298,14 +298,14 @@ def user_vector_job(spark: SparkSession, ratings_path: str, out: str) -> DataFra
 def cooccurrence_job(spark: SparkSession, ratings_path: str, out: str) -> DataFrame:
     """Item co-occurrence counts; writes ``item_a:item_b<TAB>n`` to ``<out>/cooccurrence``."""
     ratings = read_ratings(spark, ratings_path, out)
-    cooc = _typed(recommend.item_cooccurrence(ratings), out, "cooccurrence")
+    cooc = _typed(recommend.item_cooccurrence(ratings), "cooccurrence")
     sink.write_lines(cooc.select(sink.cooccurrence_line().alias("line")), f"{out}/cooccurrence")
     return cooc
 
 
 def item_rating_transpose_job(spark: SparkSession, ratings_path: str, out: str) -> DataFrame:
     """Ratings keyed by item; writes ``item<TAB>user:pref`` to ``<out>/item_ratings``."""
-    rows = _typed(recommend.item_ratings(read_ratings(spark, ratings_path, out)), out, "item_ratings")
+    rows = _typed(recommend.item_ratings(read_ratings(spark, ratings_path, out)), "item_ratings")
     sink.write_lines(rows.select(sink.item_rating_line().alias("line")), f"{out}/item_ratings")
     return rows
 
@@ -322,11 +322,11 @@ def recommend_items_job(spark: SparkSession, ratings_path: str, out: str) -> Dat
         vectors.select(sink.user_vector_line(F.col("user_id"), F.col("prefs")).alias("line")),
         f"{out}/user_vectors",
     )
-    cooc = _typed(recommend.item_cooccurrence(ratings), out, "cooccurrence")
+    cooc = _typed(recommend.item_cooccurrence(ratings), "cooccurrence")
     sink.write_lines(cooc.select(sink.cooccurrence_line().alias("line")), f"{out}/cooccurrence")
     sink.write_lines(
         recommend.item_ratings(ratings).select(sink.item_rating_line().alias("line")), f"{out}/item_ratings"
     )
-    scores = _typed(recommend.item_scores(ratings, cooc), out, "scores")
+    scores = _typed(recommend.item_scores(ratings, cooc), "scores")
     sink.write_lines(scores.select(sink.item_score_line().alias("line")), f"{out}/scores")
     return scores

@@ -25,7 +25,7 @@ from quern.functions.text import (
 )
 
 # yyyy-M-d H:m:s with a four-digit year and one or two digits elsewhere.
-READING_KEY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+READING_KEY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # One sparse-matrix entry: index digits, a colon and a decimal weight.
 MATRIX_ENTRY_PATTERN = "^[0-9]+:" + DECIMAL_PATTERN[1:]
@@ -181,7 +181,7 @@ def parse_rank_state(lines: DataFrame) -> DataFrame:
 
 def matrix_body(line: Column) -> Column:
     """A sparse-matrix line without one trailing CR and without spaces at both ends."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^ +| +$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r"^ +| +\z", "")
 
 
 def parse_sparse_matrix(lines: DataFrame) -> DataFrame:

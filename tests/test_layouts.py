@@ -1,9 +1,10 @@
 """Every saved text stage reads back into the rows it was written from."""
 
 from compare import same_rows
+from quern.operators import recommend
 from quern.plans import jobs
 from quern.sources import layouts, parsers
-from quern.sources.lines import read_lines
+from quern.sources.lines import read_line_table, read_lines
 
 
 def _back(spark, parse, folder, cols):
@@ -14,8 +15,8 @@ def _back(spark, parse, folder, cols):
 
 def test_recommender_stages_round_trip(spark, data_root, scratch):
     scores = jobs.recommend_items_job(spark, f"{data_root}/sf0.001/rating_lines.parquet", scratch)
-    ratings = spark.read.parquet(f"{scratch}/_typed/parsed_ratings").where("reason IS NULL")
-    cooc = spark.read.parquet(f"{scratch}/_typed/cooccurrence")
+    ratings = parsers.accepted(parsers.parse_ratings(read_line_table(spark, f"{data_root}/sf0.001/rating_lines.parquet")))
+    cooc = recommend.item_cooccurrence(ratings)
     checks = [
         (layouts.parse_item_scores, "scores", ["user_id", "item_id", "score"], scores),
         (layouts.parse_cooccurrence, "cooccurrence", ["item_a", "item_b", "n"], cooc),
