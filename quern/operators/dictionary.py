@@ -1,61 +1,54 @@
 """Longest-match dictionary segmentation of Han text.
 
 Han runs are cut left to right: at each place the longest dictionary word
-starting there is taken, else a single character. That choice depends on the
-previous cut, so it is not a set operation; it runs in a vectorised pandas UDF
-over the Han runs only, while splitting text into runs and counting terms stay
-in the JVM. The dictionary travels to executors as a broadcast variable, after
-its size has been checked against a limit.
+starting there is taken, else a single character. The words that start at each
+place of a run are found by joining its substrings with the dictionary, which
+may have any size; a run is then cut by going through its matches in order.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quern.functions.text import HAN_RUN_OR_WORD_PATTERN
+from quern.operators.skew import salted_join
 
-MAX_DICTIONARY_TERMS = 5_000_000
-MAX_DICTIONARY_BYTES = 256 * 1024 * 1024
+_HAN_WORD = r"^\p{IsHan}{2,}\z"
+_MATCHES = "array<struct<at:int,n:int>>"
 
-_HAN_ONLY = r"^\p{IsHan}+\z"
 
+def _cut(run: Column, matches: Column) -> Column:
+    """Terms of a run, from the longest match (place from 0, length) at each place that has one."""
 
-def han_words(lexicon: DataFrame) -> set[str]:
-    """The lexicon terms made only of Han characters, after a size check."""
-    words = lexicon.select(F.lower("term").alias("term")).where(F.col("term").rlike(_HAN_ONLY)).distinct()
-    size = words.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("term")).alias("bytes")).first()
-    if size["n"] > MAX_DICTIONARY_TERMS or (size["bytes"] or 0) > MAX_DICTIONARY_BYTES:
-        raise ValueError(
-            f"dictionary of {size['n']} terms / {size['bytes']} bytes exceeds the broadcast limit"
+    def take(state: Column, match: Column) -> Column:
+        between = F.substring(run, state["next"] + 1, match["at"] - state["next"])
+        terms = F.concat(
+            state["terms"],
+            F.regexp_extract_all(between, F.lit(r"\p{IsHan}"), 0),
+            F.array(F.substring(run, match["at"] + 1, match["n"])),
         )
-    return {r["term"] for r in words.toLocalIterator()}
+        taken = F.struct((match["at"] + match["n"]).alias("next"), terms.alias("terms"))
+        return F.when(match["at"] >= state["next"], taken).otherwise(state)
 
+    # An empty match at the end brings in the characters after the last word.
+    end = F.array(F.struct(F.length(run).alias("at"), F.lit(0).alias("n")))
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("terms"))
+    ordered = F.concat(F.array_sort(F.coalesce(matches, F.array().cast(_MATCHES))), end)
+    return F.filter(F.aggregate(ordered, start, take, lambda s: s["terms"]), lambda t: t != "")
 
-def longest_match(run: str, words: set[str], longest: int) -> list[str]:
-    """Cut one Han run greedily by the longest dictionary word at each place."""
-    return _cutter()(run, words, longest)
 
-
-def _cutter():
-    # Built inside a function so the UDF ships the code itself, not a module reference.
-    def cut_run(run: str, words: set[str], longest: int) -> list[str]:
-        out = []
-        i = 0
-        n = len(run)
-        while i < n:
-            take = 1
-            for length in range(min(longest, n - i), 1, -1):
-                if run[i : i + length] in words:
-                    take = length
-                    break
-            out.append(run[i : i + take])
-            i += take
-        return out
-
-    return cut_run
+def cut_runs(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``id, terms`` of distinct Han runs (``id, run``) of at least two characters."""
+    words = lexicon.select(F.lower("term").alias("word")).where(F.col("word").rlike(_HAN_WORD)).distinct()
+    longest = words.agg(F.coalesce(F.max(F.length("word")), F.lit(2))).first()[0]
+    run, ahead = F.col("run"), F.col("ahead")
+    starts = F.transform(F.sequence(F.lit(1), F.length(run) - 1), lambda i: F.substring(run, i, F.lit(longest)))
+    pieces = F.transform(F.sequence(F.lit(2), F.length(ahead)), lambda n: F.substring(ahead, F.lit(1), n))
+    candidates = runs.select("id", F.posexplode(starts).alias("at", "ahead")).select("id", "at", F.explode(pieces).alias("word"))
+    found = salted_join(candidates, words, ["word"]).groupBy("id", "at").agg(F.max(F.length("word")).alias("n"))
+    matches = found.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("matches"))
+    return runs.join(matches, "id", "left").select("id", _cut(run, F.col("matches")).alias("terms"))
 
 
 def segment_with_dictionary(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -63,23 +56,13 @@ def segment_with_dictionary(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Text is lower-cased; runs of other letters and digits are one term each.
     """
-    spark = docs.sparkSession
-    words = han_words(lexicon)
-    longest = max((len(w) for w in words), default=1)
-    shared = spark.sparkContext.broadcast(words)
-    cut_run = _cutter()
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def cut(runs: pd.Series) -> pd.Series:
-        table = shared.value
-        return runs.map(lambda r: cut_run(r, table, longest))
-
-    pieces = docs.select(
+    found = docs.select(
         "line_id",
         "doc_id",
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(HAN_RUN_OR_WORD_PATTERN), 0)).alias("run"),
     )
-    is_han = F.col("run").rlike(r"^\p{IsHan}")
-    han = pieces.where(is_han).select("line_id", "doc_id", F.explode(cut("run")).alias("term"))
-    other = pieces.where(~is_han).select("line_id", "doc_id", F.col("run").alias("term"))
-    return han.unionByName(other)
+    to_cut = F.col("run").rlike(_HAN_WORD)
+    han = found.where(to_cut).withColumn("id", F.sha2("run", 256))
+    cuts = cut_runs(han.select("id", "run").distinct(), lexicon)
+    cut = salted_join(han.select("line_id", "doc_id", "id"), cuts, ["id"]).select("line_id", "doc_id", F.explode("terms").alias("term"))
+    return cut.unionByName(found.where(~to_cut).withColumnRenamed("run", "term"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.ranking import top_k_per_group
+from quern.operators.components import components
+from quern.operators.ranking import number_groups, top_k_per_group
 from quern.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
@@ -59,11 +60,26 @@ def both_directions(mutual: DataFrame) -> DataFrame:
 
 
 def ranked_suggestions(mutual: DataFrame, k: int | None = None) -> DataFrame:
-    """Candidates of each user by mutual count, then name: (user, pos, candidate, mutual)."""
-    ranked = top_k_per_group(
-        both_directions(mutual),
-        ["user"],
-        [F.col("mutual").desc(), F.col("candidate").asc()],
-        k,
-    )
+    """Candidates of each user by mutual count, then name: (user, pos, candidate, mutual).
+
+    All of them, or with ``k`` the first ``k`` of each user.
+    """
+    both, order = both_directions(mutual), [F.col("mutual").desc(), F.col("candidate").asc()]
+    ranked = number_groups(both, ["user"], order) if k is None else top_k_per_group(both, ["user"], order, k)
     return ranked.select("user", F.col("pos").cast("int"), "candidate", "mutual")
+
+
+def friend_circles(adjacency: DataFrame) -> DataFrame:
+    """Users joined by chains of mutual friendships: (user, circle, size).
+
+    Two users are mutual friends if each lists the other. ``circle`` is the
+    smallest name in the circle; a user without mutual friends is one alone.
+    """
+    edges = adjacency_edges(adjacency)
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = edges.where("src < dst").join(back, ["src", "dst"], "left_semi")
+    roots = components(mutual.toDF("a", "b")).withColumnRenamed("node", "user")
+    users = adjacency.select(F.col("node").alias("user")).distinct()
+    placed = users.join(roots, "user", "left").select("user", F.coalesce("root", "user").alias("circle"))
+    sizes = placed.groupBy("circle").agg(F.count(F.lit(1)).alias("size"))
+    return salted_join(placed, sizes, ["circle"], left_rows=sizes).select("user", "circle", "size")

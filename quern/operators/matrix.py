@@ -14,18 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quern.workspace import new_job_folder, stage
+from quern.operators.ranking import in_ranges
+from quern.operators.skew import salted_join
 
 
 def number_in_order(df: DataFrame, order: Sequence[Column], col: str = "idx", ranges: int | None = None) -> DataFrame:
     """Add ``col``: the 0-based place of each row in ``order`` (which must be a total order)."""
-    spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Pin the range assignment so both uses below see the same ranges.
-    bucketed = stage(
-        df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()),
-        new_job_folder(spark, "numbering"),
-    )
+    bucketed = in_ranges(df, order, ranges)
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -59,7 +54,8 @@ def sparse_rows(weights: DataFrame, vocab: DataFrame, doc_ids: DataFrame) -> Dat
 
     Documents in ``doc_ids`` without weights get an empty array.
     """
-    entries = weights.join(vocab.select("term", "idx"), "term").groupBy("doc_id").agg(
+    placed = salted_join(weights, vocab.select("term", "idx"), ["term"], left_rows=vocab.select("term", "df"))
+    entries = placed.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("features")
     )
     empty = F.array().cast("array<struct<idx:int,weight:double>>")

@@ -88,16 +88,25 @@ def link_graph(
 
 
 def initial_state(graph: LinkGraph, init: float | str = 1.0, start: DataFrame | None = None) -> DataFrame:
-    """Starting ranks: a constant, ``'uniform'`` (1/N), or saved ranks with a default for the rest."""
+    """Starting ranks: a constant, ``'uniform'`` (1/N), or saved ranks with a default for the rest.
+
+    Of a page saved more than once, the highest rank counts.
+    """
     base = F.lit(1.0 / graph.n) if init == "uniform" else F.lit(float(init))
     if start is None:
         return graph.nodes.select("node", "deg", base.alias("rank"))
-    saved = start.select("node", F.col("rank").alias("_saved"))
+    saved = start.groupBy("node").agg(F.max("rank").alias("_saved"))
     return graph.nodes.join(saved, "node", "left").select(
         "node", "deg", F.coalesce("_saved", base).alias("rank")
     )
 
 
+def changed_state(graph: LinkGraph, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Two saved rounds side by side, as ``rank_step`` returns them: (node, deg, old_rank, rank)."""
+    old = initial_state(graph, start=before).select("node", F.col("rank").alias("old_rank"))
+    return initial_state(graph, start=after).join(old, "node").select("node", "deg", "old_rank", "rank")
+
+
 def dangling_mass(state: DataFrame) -> float:
     """Total rank of the pages without out-links."""
     return float(state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])

@@ -12,30 +12,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quern.workspace import new_job_folder, stage
+
 
 def sort_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Bring each group's rows together and sort them by ``order`` inside the group.
+    """Sort by the keys and, inside each group, by ``order`` (a secondary sort).
+
+    Partitions hold consecutive ranges of the whole order, so a large group is
+    spread over several of them and files written from them are in order by name.
+    """
+    return df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
+    """The rows with ``_range``, the number of the range of ``order`` that they fall into.
+
+    Saved, so that everything computed from it sees the same ranges.
+    """
+    spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    return stage(dealt, new_job_folder(spark, "numbering"))
+
+
+def number_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], pos_col: str = "pos", ranges: int | None = None
+) -> DataFrame:
+    """Number all rows of each group from 1 by ``order``; the keys must not be null.
 
-    Rows of one group land in one partition, sorted by the keys and then
-    ``order`` (a secondary sort), ready for a writer or a per-partition scan.
+    Rows are numbered within ranges of the whole order, so no task holds more
+    than a range, however large a group is.
     """
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    keys = list(keys)
+    dealt = in_ranges(df, [*keys, *order], ranges)
+    sizes = dealt.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group that the start of a range cuts has rows in earlier ones: at most one row per range.
+    before = sizes.withColumn("_before", F.sum("_size").over(earlier)).where("_before > 0").drop("_size")
+    place = F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order))
+    numbered = dealt.withColumn("_place", place).join(F.broadcast(before), ["_range", *keys], "left")
+    return numbered.withColumn(pos_col, F.col("_place") + F.coalesce("_before", F.lit(0))).select(*df.columns, pos_col)
 
 
 def top_k_per_group(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    k: int | None,
+    k: int,
     pos_col: str = "pos",
 ) -> DataFrame:
     """Number the rows of each group by ``order`` from 1 and keep the first ``k``.
 
-    Equal values each take a place (row numbers, not ranks). ``k=None`` keeps all rows.
+    Equal values each take a place (row numbers, not ranks).
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    numbered = df.withColumn(pos_col, F.row_number().over(window))
-    return numbered if k is None else numbered.where(F.col(pos_col) <= k)
+    return df.withColumn(pos_col, F.row_number().over(window)).where(F.col(pos_col) <= k)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, pos_col: str = "pos") -> DataFrame:
@@ -58,6 +89,31 @@ def year_month(readings: DataFrame, month_base: int = 0) -> DataFrame:
     )
 
 
+def sorted_readings(readings: DataFrame) -> DataFrame:
+    """All readings numbered within each year and zero-based month, highest first: (year, month, pos, ts, value)."""
+    keyed = readings.select(F.year("ts").alias("year"), (F.month("ts") - 1).alias("month"), "ts", "value")
+    numbered = number_groups(keyed, ["year", "month"], [F.col("value").desc(), F.col("ts")])
+    return numbered.select("year", "month", F.col("pos").cast("bigint").alias("pos"), "ts", "value")
+
+
+def monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """How far each month's mean lies from the usual one: (year, month, n, mean, normal, anomaly).
+
+    ``normal`` is the mean over the years of that calendar month's means, each
+    year weighing the same. Results within 1e-9 of zero are 0.
+    """
+
+    def clean(c: Column) -> Column:
+        return F.when(F.abs(c) <= 1e-9, 0.0).otherwise(c)
+
+    months = year_month(readings).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+    usual = F.avg("mean").over(Window.partitionBy("month"))
+    return months.withColumn("normal", usual).select(
+        "year", "month", "n", clean(F.col("mean")).alias("mean"), clean(F.col("normal")).alias("normal"),
+        clean(F.col("mean") - F.col("normal")).alias("anomaly"),
+    )
+
+
 def monthly_top_readings(readings: DataFrame, k: int = 3, month_base: int = 0) -> DataFrame:
     """The ``k`` highest readings of each year and month: (year, month, pos, value)."""
     keyed = year_month(readings, month_base)

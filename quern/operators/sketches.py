@@ -15,14 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The smallest share that Spark's frequent-items summary takes.
+LEAST_SUPPORT = 1e-4
+
 
 def frequent_words(words: DataFrame, min_share: float = 0.001, slack: float = 0.5) -> DataFrame:
     """Words occurring in at least ``min_share`` of all tokens: (word, n_est).
 
     Words between ``slack * min_share`` and ``min_share`` may also appear;
-    nothing below ``slack * min_share`` does.
+    nothing below ``slack * min_share`` does. That lower share must be at least
+    ``LEAST_SUPPORT``; rarer words need an exact count (``word_count``).
     """
-    support = max(min_share * slack, 1e-4)
+    support = min_share * slack
+    if support < LEAST_SUPPORT:
+        raise ValueError(f"min_share * slack is {support}, below {LEAST_SUPPORT}: count the words exactly instead")
     total = words.count()
     candidates_row = words.freqItems(["word"], support=support).first()
     candidates = [w for w in candidates_row[0] if w is not None]

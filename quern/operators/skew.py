@@ -32,15 +32,19 @@ MIN_ROWS_PER_TASK = 50_000
 TASKS_PER_PARTITION = 4
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int | None) -> DataFrame:
-    """Keys whose joined rows exceed the per-task share, with the number of splits each needs."""
+def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` (``_l``) and joined rows (``_p``) of each key."""
     lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
-    sizes = lc.join(rc, list(on)).select(
+    return lc.join(rc, list(on)).select(
         *on, "_l", (F.col("_l").cast("double") * F.col("_r").cast("double")).alias("_p")
     )
+
+
+def hot_keys(sizes: DataFrame, on: Sequence[str], rows_per_task: int | None) -> DataFrame:
+    """Keys whose joined rows exceed the per-task share, with the number of splits each needs."""
     if rows_per_task is None:
-        tasks = TASKS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = TASKS_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = sizes.agg(
             F.greatest(F.coalesce(F.sum("_p"), F.lit(0.0)) / F.lit(float(tasks)), F.lit(float(MIN_ROWS_PER_TASK)))
             .alias("_share")
@@ -58,14 +62,21 @@ def salted_join(
     right: DataFrame,
     on: Sequence[str],
     rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    left_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on the columns ``on``, salting hot keys.
 
+    Where ``right`` has one row per key and the rows of each key in ``left`` are
+    known already, pass them as ``left_rows`` (``on`` and the count) to save counting.
     Salts are derived from a hash of each left row, so a re-run of a lost task
     assigns the same salts.
     """
     on = list(on)
-    hot = F.broadcast(hot_keys(left, right, on, rows_per_task))
+    if left_rows is None:
+        sizes = key_sizes(left, right, on)
+    else:
+        sizes = left_rows.toDF(*on, "_l").withColumn("_p", F.col("_l").cast("double"))
+    hot = F.broadcast(hot_keys(sizes, on, rows_per_task))
     left_cols = list(left.columns)
     salted_left = left.join(hot, on, "left").withColumn(
         "_salt",

@@ -3,8 +3,8 @@
 The TF-IDF plan is one lazy DataFrame plan: term counts feed both the
 document frequencies and the final weight join. The corpus size N is a
 one-row aggregate joined by broadcast (its size is fixed at one row); the
-document-frequency table grows with the vocabulary and is joined by a normal
-shuffle join so that nothing unbounded is broadcast.
+document-frequency table grows with the vocabulary and is joined by a salted
+shuffle join, so that nothing unbounded is broadcast and no common term fills a task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.text import TERM_PATTERN, near_equal_key
 from quern.operators.ranking import top_k, top_k_per_group
+from quern.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 IDF_VARIANTS = ("floor_ln", "ln", "log2")
 
@@ -24,9 +25,13 @@ def split_words(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     Leading or repeated spaces give empty tokens, trailing spaces give none, an
     empty line gives one empty token and a line of only spaces gives none.
     """
+    return _tokens(lines, [], keep_empty)
+
+
+def _tokens(lines: DataFrame, beside: list[str], keep_empty: bool) -> DataFrame:
     kept = lines.where(~F.col("line").rlike(r"^ +\z"))
     words = kept.select(
-        F.explode(F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)).alias("word")
+        *beside, F.explode(F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)).alias("word")
     )
     return words if keep_empty else words.where(F.col("word") != "")
 
@@ -42,13 +47,7 @@ def word_count_by_file(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     Tokens as in ``split_words``. Shows which files carry unusual tokens, such
     as the empty token of blank or badly spaced lines.
     """
-    kept = lines.where(~F.col("line").rlike(r"^ +\z"))
-    words = kept.select(
-        "file", F.explode(F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)).alias("word")
-    )
-    if not keep_empty:
-        words = words.where(F.col("word") != "")
-    return words.groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+    return _tokens(lines, ["file"], keep_empty).groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
@@ -100,12 +99,16 @@ def idf_weight(tf, df, n, idf: str = "floor_ln"):
     raise ValueError(f"idf must be one of {IDF_VARIANTS}, not {idf!r}")
 
 
-def tfidf_weights(tf: DataFrame, df: DataFrame, n: DataFrame, idf: str = "floor_ln") -> DataFrame:
+def tfidf_weights(
+    tf: DataFrame, df: DataFrame, n: DataFrame, idf: str = "floor_ln", rows_per_task: int | None = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """Weight of each term in each document: (doc_id, term, weight).
 
-    ``n`` is a one-row DataFrame with column ``n``.
+    ``n`` is a one-row DataFrame with column ``n``. A term's document frequency
+    is also its number of rows in ``tf``, so terms that most documents have are
+    spread over several tasks without counting them again.
     """
-    joined = tf.join(df, "term").crossJoin(F.broadcast(n.select(F.col("n").alias("_n"))))
+    joined = salted_join(tf, df, ["term"], rows_per_task, left_rows=df.select("term", "df")).crossJoin(F.broadcast(n.select(F.col("n").alias("_n"))))
     return joined.select(
         "doc_id",
         "term",

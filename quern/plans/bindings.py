@@ -144,6 +144,16 @@ def year_bucket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sorted_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings by year and month, highest first: (year, month, pos, ts, value)."""
+    return jobs.sorted_readings_job(spark, _table(data_dir, "reading_lines"), new_job_folder(spark, "sorted_readings"))
+
+
+def monthly_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm and cold months against the usual: (year, month, n, mean, normal, anomaly)."""
+    return jobs.monthly_anomaly_job(spark, _table(data_dir, "reading_lines"), new_job_folder(spark, "monthly_anomalies"))
+
+
 # ------------------------------------------------------------------ friends
 
 
@@ -210,6 +220,11 @@ def read_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.accepted(parsed).select("a", "b", "mutual")
 
 
+def friend_circles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of users joined by mutual friendships: (user, circle, size)."""
+    return friends.friend_circles(parsers.parse_adjacency(_lines(spark, data_dir, "friend_lines")))
+
+
 # ----------------------------------------------------------------- pagerank
 
 
@@ -275,7 +290,7 @@ def read_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred highest-ranked pages of the default run: (pos, node, rank)."""
-    ranks = pagerank_job(spark, data_dir)
+    ranks = pr.pagerank(_graph(spark, data_dir)).ranks
     ranked = top_k(ranks, [near_equal_key(F.col("rank")).desc(), F.col("node").asc()], 100)
     return ranked.select(F.col("pos").cast("int"), "node", "rank")
 
@@ -376,7 +391,7 @@ def dictionary_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_dictionary_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default weights over dictionary-segmented terms: (doc_id, term, weight)."""
-    tf = dictionary_segmentation(spark, data_dir)
+    tf = stage(dictionary_segmentation(spark, data_dir), f"{new_job_folder(spark, 'term_counts')}/tf")
     return text.tfidf_weights(tf, text.document_frequency(tf), corpus_size(spark, data_dir))
 
 

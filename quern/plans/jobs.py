@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quern.operators import friends, pagerank as pr, recommend, text
 from quern.operators.matrix import matrix_line, sparse_rows, vocabulary
-from quern.operators.ranking import monthly_top_readings, year_bucket
+from quern.operators.ranking import monthly_anomalies, monthly_top_readings, sorted_readings, year_bucket
 from quern.sinks import text as sink
 from quern.sources import layouts, parsers
 from quern.sources.lines import exclude_files, read_line_table, read_lines
@@ -71,6 +71,23 @@ def monthly_top_readings_job(spark: SparkSession, readings_path: str, out: str,
     return typed
 
 
+def sorted_readings_job(spark: SparkSession, readings_path: str, out: str) -> DataFrame:
+    """Every reading, by year and month with the highest first, written in three year buckets.
+
+    Writes ``<out>/rejected`` and ``<out>/buckets/bucket=B``.
+    """
+    readings = _parse_once(parsers.parse_readings(read_line_table(spark, readings_path)), out, "readings")
+    typed = _typed(sorted_readings(readings), "sorted_readings")
+    sink.write_year_buckets(typed.withColumn("bucket", year_bucket(F.col("year"))), f"{out}/buckets")
+    return typed
+
+
+def monthly_anomaly_job(spark: SparkSession, readings_path: str, out: str) -> DataFrame:
+    """Each month's mean reading against the usual one of that calendar month; writes ``<out>/rejected``."""
+    readings = _parse_once(parsers.parse_readings(read_line_table(spark, readings_path)), out, "readings")
+    return monthly_anomalies(readings)
+
+
 # ------------------------------------------------------------------ friends
 
 
@@ -90,12 +107,10 @@ def friend_mutual_count_job(spark: SparkSession, friends_path: str, out: str) ->
 def friend_suggestion_job(spark: SparkSession, friends_path: str, out: str) -> DataFrame:
     """Both friend jobs: mutual counts, then ranked suggestions per user.
 
-    The second step reads the saved mutual counts; the suggestion lists are
-    written as ``user<TAB>name:n,name:n,`` to ``<out>/friend_lists``.
+    The suggestion lists are written as ``user<TAB>name:n,name:n,`` to ``<out>/friend_lists``.
     """
-    friend_mutual_count_job(spark, friends_path, out)
-    saved = parsers.accepted(layouts.parse_mutual_counts(read_lines(spark, f"{out}/mutual_counts")))
-    ranked = _typed(friends.ranked_suggestions(saved.select("a", "b", "mutual")), "suggestions")
+    mutual = friend_mutual_count_job(spark, friends_path, out)
+    ranked = _typed(friends.ranked_suggestions(mutual), "suggestions")
     sink.write_lines(friend_list_lines(ranked), f"{out}/friend_lists")
     return ranked
 
@@ -137,6 +152,11 @@ def _last_saved_round(spark: SparkSession, out: str) -> int:
     return max(rounds, default=0)
 
 
+def _saved_ranks(spark: SparkSession, out: str, number: int) -> DataFrame:
+    saved = parsers.parse_rank_state(read_lines(spark, f"{out}/rounds/round-{number:04d}"))
+    return parsers.accepted(saved).select("node", "rank")
+
+
 @dataclass
 class RankJobResult:
     ranks: DataFrame  # node, rank, rounds
@@ -156,14 +176,18 @@ def _run_rank_job(
         graph.nodes.rdd.getNumPartitions(),
     )
     done = _last_saved_round(spark, out)
+    result = None
     if done:
         # Ranks are saved with their exact decimal form, so resuming loses nothing.
-        saved = parsers.parse_rank_state(read_lines(spark, f"{out}/rounds/round-{done:04d}"))
-        start = parsers.accepted(saved).select("node", "rank")
-    result = pr.pagerank(
-        graph, tol=tol, max_iter=max_iter - done, start=start,
-        on_round=_round_saver(links, out), first_round=done + 1,
-    )
+        before, start = _saved_ranks(spark, out, done - 1) if done > 1 else start, _saved_ranks(spark, out, done)
+        change = pr.rank_change(pr.changed_state(graph, before, start), graph.n).first()["delta"]
+        if change < tol:
+            result = pr.RankResult(ranks=start, rounds=0)
+    if result is None:
+        result = pr.pagerank(
+            graph, tol=tol, max_iter=max_iter - done, start=start,
+            on_round=_round_saver(links, out), first_round=done + 1,
+        )
     rounds = done + result.rounds
     ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), f"ranks-round-{rounds:04d}")
     return RankJobResult(ranks=ranks, rounds=rounds, deltas=result.deltas)
@@ -174,7 +198,7 @@ def pagerank_job(spark: SparkSession, links_path: str, out: str, tol: float = 0.
 
     Each round's state is saved as ``node<TAB>rank<TAB>link...`` under
     ``<out>/rounds/round-NNNN``; a rerun on the same ``out`` resumes after the
-    last saved round.
+    last saved round, or returns its ranks if that round met the stop rule.
     """
     return _run_rank_job(spark, link_adjacency(spark, links_path), out, None, tol, max_iter)
 
@@ -285,7 +309,7 @@ def read_ratings(spark: SparkSession, ratings_path: str, out: str | None = None)
 def user_vector_job(spark: SparkSession, ratings_path: str, out: str) -> DataFrame:
     """Each user's ratings in one vector; writes ``user<TAB>item:pref,...`` to ``<out>/user_vectors``.
 
-    ``out`` should be a fresh folder: the job only adds to it.
+    Vectors and rejected lines of an earlier run are replaced.
     """
     vectors = _typed(recommend.user_vectors(read_ratings(spark, ratings_path, out)), "user_vectors")
     sink.write_lines(

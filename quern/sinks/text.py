@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.text import double_text, grouped_decimal
+from quern.operators.ranking import sort_within_groups
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite", line_sep: str | None = None) -> None:
@@ -79,7 +80,7 @@ def friend_list_line(user: Column, candidates: Column) -> Column:
 
 def rank_state_line(node: Column, rank: Column, links: Column) -> Column:
     """``node<TAB>rank<TAB>link<TAB>link...`` with the rank printed exactly."""
-    return F.concat_ws("\t", node, double_text(rank), F.array_join(links, "\t"))
+    return F.concat_ws("\t", node, double_text(rank), links)
 
 
 def user_vector_line(user_id: Column, prefs: Column) -> Column:
@@ -114,15 +115,12 @@ def item_score_line() -> Column:
     )
 
 
-def write_year_buckets(top: DataFrame, path: str, buckets: int = 3) -> None:
-    """Write top readings into one output folder per bucket, sorted by year, month, value desc.
+def write_year_buckets(readings: DataFrame, path: str) -> None:
+    """Write readings into one output folder per bucket, sorted by year, month, value desc.
 
-    ``top`` has (year, month, value, bucket). The rows are few (at most k per
-    month), so one task per bucket is enough.
+    ``readings`` has (year, month, value, bucket). A bucket's files are in order by name.
     """
-    ordered = top.repartition(buckets, "bucket").sortWithinPartitions(
-        "bucket", "year", "month", F.col("value").desc()
-    )
+    ordered = sort_within_groups(readings, ["bucket", "year", "month"], [F.col("value").desc()])
     ordered.select("bucket", top_reading_line().alias("line")).write.mode("overwrite").partitionBy(
         "bucket"
     ).text(path)

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import line_table
-from quern.operators import friends, pagerank as pr, recommend
-from quern.operators.dictionary import longest_match, segment_with_dictionary
+from quern.operators import friends, pagerank as pr, recommend, sketches, text
+from quern.operators.dictionary import segment_with_dictionary
 from quern.operators.matrix import number_in_order
-from quern.operators.skew import salted_join
+from quern.operators.ranking import number_groups
+from quern.operators.skew import hot_keys, salted_join
 from quern.plans import bindings as b
 from quern.plans import jobs
 from quern.sources import parsers
@@ -117,11 +118,50 @@ def _brute_cut(run, words):
     return out
 
 
-def test_longest_match_against_brute_force():
+def test_longest_match_against_brute_force(spark):
     # Made-up dictionary and text for the test.
-    words = {"中国", "中国人", "国人", "人民", "民"}
-    for run in ["中国人民", "国人民中", "人", "中中国国人民民", ""]:
-        assert longest_match(run, words, 3) == _brute_cut(run, words)
+    words = {"中国", "中国人", "国人", "人民", "民", "民中中国"}
+    rng = np.random.default_rng(1)
+    runs = ["中国人民", "国人民中", "人", "中中国国人民民", ""]
+    runs += ["".join(rng.choice(list("中国人民"), rng.integers(1, 12))) for _ in range(200)]
+    docs = spark.createDataFrame([(i, str(i), r) for i, r in enumerate(runs)], "line_id bigint, doc_id string, text string")
+    lexicon = spark.createDataFrame([(w, "word") for w in words], "term string, kind string")
+    got = sorted((r["line_id"], r["term"]) for r in segment_with_dictionary(docs, lexicon).collect())
+    assert got == sorted((i, t) for i, r in enumerate(runs) for t in _brute_cut(r, words))
+    bare = segment_with_dictionary(docs, lexicon.limit(0))
+    assert sorted((r["line_id"], r["term"]) for r in bare.collect()) == sorted((i, c) for i, r in enumerate(runs) for c in r)
+
+
+def test_group_numbers_do_not_depend_on_ranges(spark):
+    rows = [("hub", i % 50, i) for i in range(400)] + [("b", 1, 1), ("z", 2, 2), ("z", 3, 3)]
+    df = spark.createDataFrame(rows, "k string, a int, b int")
+    numbered = number_groups(df, ["k"], [F.col("a").desc(), F.col("b")], ranges=7).collect()
+    for key in ("hub", "b", "z"):
+        want = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[1], r[2]))
+        assert [tuple(r)[:3] for r in sorted((r for r in numbered if r["k"] == key), key=lambda r: r["pos"])] == want
+        assert sorted(r["pos"] for r in numbered if r["k"] == key) == list(range(1, len(want) + 1))
+
+
+def test_common_terms_are_spread_without_changing_weights(spark):
+    tf = spark.createDataFrame([(str(i), t, 1 + i % 3) for i in range(60) for t in ("all", f"t{i % 9}")], "doc_id string, term string, tf bigint")
+    df, n = text.document_frequency(tf), spark.createDataFrame([(60,)], "n bigint")
+    plain = sorted(tuple(r) for r in text.tfidf_weights(tf, df, n, "ln").collect())
+    assert sorted(tuple(r) for r in text.tfidf_weights(tf, df, n, "ln", rows_per_task=5).collect()) == plain
+    split = hot_keys(df.select("term", F.col("df").alias("_l"), F.col("df").alias("_p")), ["term"], 5).where("term = 'all'").first()
+    assert split["_splits"] == 12
+
+
+def test_friend_circles(spark):
+    # Made-up friend lists: a-b-c is a chain, d lists a without being listed, e stands alone.
+    lists = parsers.parse_adjacency(line_table(spark, ["c\tb", "b\tc\ta\tb", "a\tb", "a\tb\tb", "d\ta", "e", "A\ta"]))
+    got = {tuple(r) for r in friends.friend_circles(lists).collect()}
+    assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1), ("A", "A", 1)}
+
+
+def test_words_rarer_than_the_summary_allows_are_refused(spark):
+    words = spark.createDataFrame([("a",)], "word string")
+    with pytest.raises(ValueError, match="count the words exactly"):
+        sketches.frequent_words(words, min_share=0.0001)
 
 
 def test_dictionary_segmentation_of_mixed_text(spark):

@@ -98,3 +98,6 @@ def test_rank_job_resumes_from_saved_round(spark, data_root, scratch):
     b = {r["node"]: r["rank"] for r in resumed.ranks.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-12 * max(1.0, abs(a[k])) for k in a)
+    # The stop rule is met, so one more run changes nothing.
+    again = jobs.pagerank_job(spark, links, f"{scratch}/resumed")
+    assert again.rounds == full.rounds and {r["node"]: r["rank"] for r in again.ranks.collect()} == b
