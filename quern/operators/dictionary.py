@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.text import HAN_RUN_OR_WORD_PATTERN
 from quern.operators.skew import salted_join
+from quern.workspace import new_job_folder, stage
 
 _HAN_WORD = r"^\p{IsHan}{2,}\z"
 _MATCHES = "array<struct<at:int,n:int>>"
@@ -63,6 +64,9 @@ def segment_with_dictionary(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     to_cut = F.col("run").rlike(_HAN_WORD)
     han = found.where(to_cut).withColumn("id", F.sha2("run", 256))
-    cuts = cut_runs(han.select("id", "run").distinct(), lexicon)
+    # Each run is cut once. They are few bytes but much work, so they are dealt to all tasks before it.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = stage(han.select("id", "run").distinct().repartition(tasks, "id"), f"{new_job_folder(docs.sparkSession, 'segmentation')}/runs")
+    cuts = cut_runs(runs, lexicon)
     cut = salted_join(han.select("line_id", "doc_id", "id"), cuts, ["id"]).select("line_id", "doc_id", F.explode("terms").alias("term"))
     return cut.unionByName(found.where(~to_cut).withColumnRenamed("run", "term"))
