@@ -57,16 +57,19 @@ def segment_with_dictionary(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Text is lower-cased; runs of other letters and digits are one term each.
     """
+    spark = docs.sparkSession
+    folder = new_job_folder(spark, "segmentation")
     found = docs.select(
         "line_id",
         "doc_id",
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(HAN_RUN_OR_WORD_PATTERN), 0)).alias("run"),
     )
+    found = stage(found, f"{folder}/found")  # read several times below
     to_cut = F.col("run").rlike(_HAN_WORD)
     han = found.where(to_cut).withColumn("id", F.sha2("run", 256))
     # Each run is cut once. They are few bytes but much work, so they are dealt to all tasks before it.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = stage(han.select("id", "run").distinct().repartition(tasks, "id"), f"{new_job_folder(docs.sparkSession, 'segmentation')}/runs")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = stage(han.select("id", "run").distinct().repartition(tasks, "id"), f"{folder}/runs")
     cuts = cut_runs(runs, lexicon)
     cut = salted_join(han.select("line_id", "doc_id", "id"), cuts, ["id"]).select("line_id", "doc_id", F.explode("terms").alias("term"))
     return cut.unionByName(found.where(~to_cut).withColumnRenamed("run", "term"))
