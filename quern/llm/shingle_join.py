@@ -7,10 +7,13 @@ of at least ``percent`` / 100. The join finds every such link's group:
    (``shingles.shared_keys``), and a point: the counts of its members by group.
 2. Within each key, every node is compared with the key's smallest one.
    Verified links join nodes into first components.
-3. Keys with the same smallest node are taken together. Pairs among their
-   nodes whose components differ are searched with an R-tree over their points. The members that two sets have in common are no more than the
+3. Keys with the same smallest node are taken together. An R-tree over the
+   points of their nodes finds those that may be similar to a node of another
+   component. The members that two sets have in common are no more than the
    sum of the smaller counts, which prunes boxes of points, then pairs.
-4. Pairs that survive are verified on the texts.
+4. What is left gets its full sets. The same search yields pairs, which are
+   verified on the sets; those that join two components are kept, so links
+   grow with the nodes of a group and not with its pairs.
 
 A group of thousands of copies is settled by steps 1 and 2, one row each. A
 large key is dealt into tiles, and pairs of tiles go to tasks of their own.
@@ -22,11 +25,11 @@ wordless texts link with nothing. Rows may repeat. Columns other than
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.llm.shingles import GROUPS, counts, shared_keys, shingle_set
@@ -37,7 +40,9 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Rows of ids that may be broadcast (some 60 MB in a task's memory); beyond it they are joined by shuffle.
 MOST_BROADCAST = 2_000_000
+#: Rows of count vectors, and members of full sets, that a task searches at once (twice as many for a pair of tiles).
 TILE = 4096
+TILE_MEMBERS = 4_000_000
 LEAF = 32
 SETS = "struct<n:int,node:bigint,point:binary,keys:array<bigint>>"
 
@@ -94,6 +99,12 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
 
 
+def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """``node, text``: one text for each of the distinct nodes."""
+    ids = stage(sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), f"{folder}/ids")
+    return docs.select("doc_id", "text").join(_small(ids), "doc_id").dropDuplicates(["node"]).select("node", "text")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` of nodes that are similar, checked on their texts."""
 
@@ -106,69 +117,111 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
         return pa.array(out, pa.bool_())
 
     pairs = stage(pairs.distinct(), f"{folder}/pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = stage(sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), f"{folder}/ids")
-    texts = stage(docs.select("doc_id", "text").join(_small(ids), "doc_id").dropDuplicates(["node"]).select("node", "text"), f"{folder}/texts")
+    texts = stage(_texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs, folder), f"{folder}/texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return stage(both.where(F.arrow_udf(similar, "boolean")("left", "right")).select("a", "b"), f"{folder}/links")
 
 
-def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: nodes of different components that share a key and may be similar, by the R-tree.
+def _map_groups(rows: DataFrame, tiles: Column, find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], schema: str) -> DataFrame:
+    """Apply ``find`` to the rows of each key; a key of several tiles is dealt into one group per pair of tiles.
 
-    ``rows``: ``key, c`` (rows of the key), ``node, root, n, point``.
+    ``find`` gets the columns of ``rows`` with the row's ``tile`` and the pair ``i, j``, and returns two columns of numbers.
     """
-    tiles = F.ceil(F.col("c") / TILE).cast("int")
-    tiled = rows.withColumn("tile", F.pmod(F.xxhash64("node"), tiles).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    tiled = tiled.select("key", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "node", "root", "n", "point")
-
-    def pairs_of(group: dict[str, np.ndarray], i: int, j: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        mine, theirs = np.flatnonzero(group["tile"] == i), np.flatnonzero(group["tile"] == j)
-        points, n, root, node = group["point"], group["n"], group["root"], group["node"]
-        if not len(theirs):
-            return
-        tree = CountTree(points[theirs], n[theirs])
-        for k in mine:
-            found = theirs[tree.search(points[k], n[k], percent)]
-            found = found[(root[found] != root[k]) & ((node[found] > node[k]) | (i != j))]
-            if len(found):
-                yield np.minimum(node[found], node[k]), np.maximum(node[found], node[k])
+    names = [x.split()[0] for x in schema.split(", ")]
+    dealt = rows.withColumn("tiles", tiles.cast("int")).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        *rows.columns, "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
+        def cuts(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+            changed = [np.diff(table[c].to_numpy()) != 0 for c in ("key", "i", "j")]
+            return np.flatnonzero(np.logical_or.reduce(changed)) + 1
+
         def close(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            columns = {c: table[c].to_numpy() for c in ("key", "i", "j", "tile", "node", "root", "n")}
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
-            cuts = np.flatnonzero((np.diff(columns["key"]) != 0) | (np.diff(columns["i"]) != 0) | (np.diff(columns["j"]) != 0)) + 1
-            found = []
-            for a, b in zip([0, *cuts], [*cuts, len(points)], strict=True):
-                group = {c: x[a:b] for c, x in columns.items()} | {"point": points[a:b]}
-                found += pairs_of(group, group["i"][0], group["j"][0])
-            if found:
-                a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-                a, b = np.unique(np.stack([a, b]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-        def last(batch: pa.RecordBatch) -> tuple:
-            return tuple(batch[c][-1].as_py() for c in ("key", "i", "j"))
+            at = cuts(table)
+            for a, b in zip([0, *at], [*at, len(table)], strict=True):
+                x, y = find(table.slice(a, b - a))
+                if len(x):
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())], names=names)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            # A group may go on in the next batch: hold back its rows.
-            same = np.ones(batch.num_rows, bool)
-            for c, v in zip(("key", "i", "j"), last(batch), strict=True):
-                same &= batch[c].to_numpy() == v
-            start = batch.num_rows - int(same.sum())
-            if start:
-                yield from close(pa.Table.from_batches([*held, batch.slice(0, start)]))
+            # The last group may go on in the next batch: hold back its rows.
+            if held and any(held[-1][c][-1] != batch[c][0] for c in ("key", "i", "j")):
+                yield from close(pa.Table.from_batches(held))
+                held = []
+            at = cuts(batch)
+            if len(at):
+                yield from close(pa.Table.from_batches([*held, batch.slice(0, at[-1])]))
                 held = []
-            held.append(batch.slice(start))
+            held.append(batch.slice(at[-1] if len(at) else 0))
         if held:
             yield from close(pa.Table.from_batches(held))
 
-    return tiled.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, "a bigint, b bigint")
+    return paired.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search, schema)
+
+
+def _sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the rows of both tiles, which are the same if the group has only one."""
+    tile = group["tile"].to_numpy()
+    return np.flatnonzero(tile == group["i"][0].as_py()), np.flatnonzero(tile == group["j"][0].as_py())
+
+
+def _near_nodes(rows: DataFrame, percent: int) -> DataFrame:
+    """``key, node``: the nodes that, by the R-tree, may be similar to one of their key in another component.
+
+    ``rows``: ``key, c`` (rows of the key), ``node, root, n, point``.
+    """
+
+    def find(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        mine, theirs = _sides(group)
+        n, root, node = (group[c].to_numpy() for c in ("n", "root", "node"))
+        near = np.zeros(len(node), bool)
+        if len(theirs):
+            points = np.frombuffer(b"".join(group["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+            tree = CountTree(points[theirs], n[theirs])
+            for k in mine:
+                found = theirs[tree.search(points[k], n[k], percent)]
+                found = found[root[found] != root[k]]
+                near[found] = True
+                near[k] |= len(found) > 0
+        return group["key"].to_numpy()[near], node[near]
+
+    return _map_groups(rows, F.ceil(F.col("c") / TILE), find, "key bigint, node bigint").distinct()
+
+
+def _bridges(rows: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: similar nodes of each key that join all its components that similar nodes can join.
+
+    ``rows``: ``key, size`` (members of all sets of the key), ``node, root, members`` (the packed set).
+    Pairs found by the R-tree are verified on their sets. Each link joins two
+    components, so that a group has fewer links than nodes.
+    """
+
+    def find(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        mine, theirs = _sides(group)
+        node, root = group["node"].to_numpy(), group["root"].to_numpy().copy()
+        members = [np.frombuffer(x, "<u8") for x in group["members"].to_pylist()]
+        n, points = np.array([len(x) for x in members]), np.array([counts(x) for x in members], np.int32)
+        links: list[tuple[int, int]] = []
+        if len(theirs):
+            tree = CountTree(points[theirs], n[theirs])
+            for k in mine:
+                found = theirs[tree.search(points[k], n[k], percent)]
+                for other in found[root[found] != root[k]]:
+                    if root[other] != root[k]:  # not joined by the links just found
+                        common = len(np.intersect1d(members[k], members[other], assume_unique=True))
+                        if 100 * common >= percent * (n[k] + n[other] - common):
+                            links.append((node[k], node[other]))
+                            root[root == root[other]] = root[k]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return a, b
+
+    return _map_groups(rows, F.ceil(F.col("size") / TILE_MEMBERS), find, "a bigint, b bigint").distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -193,7 +246,13 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     placed = members.select(F.col("first").alias("key"), "node").distinct().join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("key").agg(F.count(F.lit(1)).alias("c"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key", "c")
     rows = placed.join(_small(stage(split, f"{folder}/split")), "key").join(points, "node")
-    more = _verified(_tree_pairs(rows, percent), sets, docs, words, percent, f"{folder}/pairs")
+    near = stage(_near_nodes(rows, percent), f"{folder}/near")
+    packed_set = F.arrow_udf(lambda texts: pa.array([shingle_set(x.as_py(), words).tobytes() for x in texts], pa.binary()), "binary")
+    texts = _texts(near.select("node").distinct(), sets, docs, folder)
+    full = stage(texts.select("node", packed_set("text").alias("members")), f"{folder}/full")
+    sizes = near.join(points, "node").groupBy("key").agg(F.sum("n").alias("size"))
+    apart = near.join(sizes, "key").join(placed, ["key", "node"]).join(full, "node")
+    more = stage(_bridges(apart, percent), f"{folder}/bridges")
     roots = components(links.unionByName(more)) if more.head(1) else roots
 
     firsts = sets.groupBy("node").agg(F.min("doc_id").alias("first")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
