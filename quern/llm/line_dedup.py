@@ -1,10 +1,16 @@
-"""Remove lines that repeat an earlier line of the corpus, word for word or but for one word.
+"""Remove lines, and pieces of long lines, that repeat earlier ones of the corpus, word for word or but for one word.
 
 Lines are compared in lower case by the words between blanks. A line goes when
 an earlier line (by ``doc_id``, then place in the text) has the same words, or
 when both have at least ``near_words`` words and one word inserted, deleted or
 replaced turns one into the other. Lines of fewer than ``min_words`` words stay.
 
+A long line is also cut into pieces of at least ``near_words`` words, which are
+compared in the same way, with each other and with lines. So a copied line may
+differ in more words the longer it is, and a copied passage need not fill its
+line. Pieces end where a sentence ends, or in long sentences after words chosen
+by their hash; both depend on the text nearby only, so copies are cut alike.
+
 One-word edits are found by their deletion neighbourhood: each line gives one
 hashed key for the whole and one for every way to leave out a word; lines that
 are one edit apart share a key. Of two such lines, either the first or the
@@ -27,12 +33,41 @@ from quern.workspace import new_job_folder, stage
 
 MIN_WORDS = 3
 NEAR_WORDS = 10
+#: Pieces of more words than this are cut within the sentence, after one word in ``CUT_ONE_IN`` on average.
+LONG_PIECE, CUT_ONE_IN = 20, 4
+SENTENCE_END = r"""[.!?]["')\]]*\s+(?=\S)"""
 
 
 def _words(line: Column) -> Column:
     return F.split(F.btrim(F.lower(line)), r"\s+")
 
 
+def _pieces(line: Column, near_words: int) -> Column:
+    """The pieces of a line, which together are the line; each has ``near_words`` words at least, unless it is the only one."""
+    # Line breaks, which a line has none of, mark where a piece may end.
+    enough = rf"(?:\S++\s++){{{near_words - 1}}}\S"
+    piece = F.lit(rf"\s*+{enough}[^\n]*+\n(?={enough})|[\s\S]+")
+
+    def cut(marked: Column) -> Column:
+        return F.transform(F.regexp_extract_all(marked, piece, F.lit(0)), lambda x: F.translate(x, "\n", ""))
+
+    def mark(word: Column) -> Column:
+        chosen = F.pmod(F.xxhash64(F.btrim(F.lower(word))), F.lit(CUT_ONE_IN)) == 0
+        return F.when(chosen, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    def shorten(x: Column) -> Column:
+        words = F.split(x, r"(?<=\s)(?=\S)")
+        return F.when(F.size(words) > LONG_PIECE, cut(F.array_join(F.transform(words, mark), ""))).otherwise(F.array(x))
+
+    return F.flatten(F.transform(cut(F.regexp_replace(line, SENTENCE_END, "$0\n")), shorten))
+
+
+def _parts(line: Column, near_words: int) -> Column:
+    """The whole line, then its pieces if there are several."""
+    several = F.transform(F.array(_pieces(line, near_words)), lambda p: F.when(F.size(p) > 1, p).otherwise(F.array().cast("array<string>")))[0]
+    return F.concat(F.array(line), several)
+
+
 def _halves(w: Column) -> Column:
     """Keys of the first and last halves, as cut for a partner of as many words or one word fewer."""
 
@@ -44,22 +79,30 @@ def _halves(w: Column) -> Column:
 
 
 def _lines(docs: DataFrame, near_words: int) -> DataFrame:
-    """``line`` (hash of the words), ``n`` words, ``at`` (document and place) and ``halves`` of every line with words."""
-    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "text")).where(F.col("text").rlike(r"\S"))
+    """``line`` (hash of the words), ``n`` words, ``at`` (document, place and part) and ``halves`` of every line with words and its pieces."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "text")).where(F.col("text").rlike(r"\S"))
+    every = lines.select("doc_id", "pos", F.posexplode(_parts(F.col("text"), near_words)).alias("part", "text"))
     bound = F.transform(F.array(_words(F.col("text"))), lambda w: F.struct(
         F.xxhash64(w).alias("line"), F.size(w).alias("n"), F.when(F.size(w) >= near_words, _halves(w)).alias("halves")
     ))[0]
-    return every.select(F.struct("doc_id", "pos").alias("at"), bound.alias("_b")).select("at", "_b.*")
+    return every.select(F.struct("doc_id", "pos", "part").alias("at"), bound.alias("_b")).select("at", "_b.*")
 
 
-def _candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, firsts: DataFrame, near_words: int) -> DataFrame:
     """``line, at, w``: the distinct lines that share a half with another one, with their words."""
-    halves = firsts.select("line", "at", F.explode("halves").alias("half"))
+    halves = firsts.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("half")
-    found = spread_join(halves, shared, ["half"]).select("line", "at").distinct()
-    by_doc = found.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("at.pos", "line")).alias("wanted"))
+    # Places are added afterwards, to move less data for the many lines that share nothing.
+    found = firsts.select("line", "at").join(spread_join(halves, shared, ["half"]).select("line").distinct(), "line")
+    by_line = found.groupBy("at.doc_id", "at.pos").agg(F.collect_list(F.struct("at.part", "line")).alias("parts"))
+    by_doc = by_line.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "parts")).alias("wanted"))
     lines = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("x"))
-    words = lines.select(F.col("x.line").alias("line"), F.struct("doc_id", "x.pos").alias("at"), _words(F.get("lines", F.col("x.pos"))).alias("w"))
+    texts = lines.select("doc_id", "x.*", F.get("lines", F.col("x.pos")).alias("text"))
+    cut = F.when(F.exists("parts", lambda p: p["part"] > 0), _parts(F.col("text"), near_words)).otherwise(F.array("text"))
+    # Cut once for all parts of a line.
+    chosen = F.transform(F.array(cut), lambda every: F.transform("parts", lambda p: F.struct(p["line"].alias("line"), p["part"].alias("part"), F.get(every, p["part"]).alias("text"))))[0]
+    parts = texts.select("doc_id", "pos", F.explode(chosen).alias("p"))
+    words = parts.select("p.line", F.struct("doc_id", "pos", "p.part").alias("at"), _words(F.col("p.text")).alias("w"))
     return words.where(F.xxhash64("w") == F.col("line"))  # documents may share a doc_id
 
 
@@ -78,9 +121,9 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     return without.unionByName(whole)
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
+def _near_repeats(docs: DataFrame, firsts: DataFrame, near_words: int, folder: str) -> DataFrame:
     """``line``: the distinct lines that are one word away from an earlier one."""
-    lines = stage(_candidates(docs, firsts), f"{folder}/candidates")
+    lines = stage(_candidates(docs, firsts, near_words), f"{folder}/candidates")
     keys = stage(_neighbourhood(lines), f"{folder}/neighbourhood")
     earliest = F.min(F.struct("at", "line", "i"))
     # One word replaced: the same remainder, left by the same place.
@@ -102,22 +145,33 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """``doc_id, removed``: the places, from 0, of the lines to remove from each document that has any."""
+    """``doc_id, removed``: what to remove from each document that has any such lines.
+
+    ``removed`` maps the places of lines, from 0, to the parts that go: 0 for the whole line, from 1 its pieces.
+    """
     folder = new_job_folder(docs.sparkSession, "line-dedup")
     lines = stage(_lines(docs, near_words).where(F.col("n") >= min_words), f"{folder}/lines")
     groups = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("c"), F.first("n").alias("n"), F.first("halves").alias("halves"))
-    near = stage(_near_repeats(docs, groups.where(F.col("n") >= near_words).select("line", F.col("first").alias("at"), "halves"), folder), f"{folder}/near")
+    near = stage(_near_repeats(docs, groups.where(F.col("n") >= near_words).select("line", F.col("first").alias("at"), "halves"), near_words, folder), f"{folder}/near")
     again = groups.where("c > 1").select("line", "first").join(near, "line", "left_anti")
     gone = again.unionByName(near.withColumn("first", F.lit(None).cast(again.schema["first"].dataType)))
     removed = spread_join(lines.select("line", "at"), gone, ["line"]).where(~F.col("at").eqNullSafe(F.col("first")))
-    return removed.groupBy("at.doc_id").agg(F.collect_set("at.pos").alias("removed"))
+    by_line = removed.groupBy("at.doc_id", "at.pos").agg(F.collect_set("at.part").alias("parts"))
+    return by_line.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("pos", "parts"))).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """The documents with their remaining lines as ``text``, and ``n_removed``."""
+    """The documents with their remaining lines as ``text``, and ``n_removed``, the lines that went or lost pieces."""
     removed = repeated_lines(docs, min_words, near_words).withColumnRenamed("doc_id", "_id")
     kept = [c for c in docs.columns if c not in ("n_removed", "removed")]
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
+
+    def rest(line: Column, parts: Column) -> Column:
+        """What stays of a line; null if nothing does."""
+        pieces = F.filter(_pieces(line, near_words), lambda _, k: ~F.array_contains(parts, k + 1))
+        return F.when(parts.isNull(), line).when(~F.array_contains(parts, 0), F.nullif(F.rtrim(F.array_join(pieces, "")), F.lit("")))
+
+    # array_join leaves out nulls.
+    left = F.array_join(F.transform(F.split("text", "\n"), lambda line, i: rest(line, F.try_element_at("removed", i))), "\n")
     joined = docs.select(*kept).join(removed, F.col("doc_id") == F.col("_id"), "left")
     return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)).select(
         *kept, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")

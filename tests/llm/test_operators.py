@@ -130,6 +130,17 @@ def test_lines_go_when_one_word_away_from_an_earlier_one(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_pieces_of_long_lines_go_when_they_repeat(spark):
+    sentences = [sentence(k, 14).capitalize() + "." for k in range(20, 28)]
+    changed = [s.replace(s.split()[5], "new", 1) if k % 3 == 0 else s for k, s in enumerate(sentences)]
+    own, unmarked = sentence(30, 15) + ".", sentence(31, 400).split()
+    edited = ["new" if k % 100 == 50 else w for k, w in enumerate(unmarked)]
+    rows = [(0, " ".join(sentences)), (1, " ".join(changed)), (2, " ".join([*sentences[2:5], own, *changed[5:]])), (3, " ".join(unmarked)), (4, " ".join(edited) + "\n" + own)]
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept[0] == rows[0][1] and 1 not in kept and kept[2] == own and kept[3] == rows[3][1]
+    assert len(kept.get(4, "").split()) < 100
+
+
 def test_quality_rules():
     prose = (sentence(6, 30) + ".\n") * 1 + sentence(7, 30) + "."
     menu = "Home | News | Sport | About | Contact | Help\n"
