@@ -3,7 +3,8 @@
 Lines are compared in lower case by the words between blanks. A line goes when
 an earlier line (by ``doc_id``, then place in the text) has the same words, or
 when both have at least ``near_words`` words and one word inserted, deleted or
-replaced turns one into the other. Lines of fewer than ``min_words`` words stay.
+replaced turns one into the other. Lines of fewer than ``min_words`` words are
+not compared: they go if the longer lines next to them, before and after, went.
 
 A long line is also cut into pieces of at least ``near_words`` words, which are
 compared in the same way, with each other and with lines. So a copied line may
@@ -19,7 +20,7 @@ are left out before the keys are made. Matches are verified on the words.
 
 Null and empty texts have no lines to remove. Of documents with equal
 ``doc_id`` and text, all lose the same lines. A document that loses all lines
-with words is dropped; those without any to begin with stay. Input columns
+of ``min_words`` or more is dropped; those without any to begin with stay. Input columns
 stay, but for those named like a result, which are replaced.
 """
 
@@ -160,6 +161,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
     return by_line.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("pos", "parts"))).alias("removed"))
 
 
+def _without_stranded(lines: Column, min_words: int) -> Column:
+    """``lines``, null where removed, without the blank and short ones between removed lines or between one and an end of the text."""
+    kinds = F.transform(lines, lambda x: F.when(x.isNull(), "-").when(x.rlike(r"\S") & (F.size(_words(x)) >= min_words), "L").otherwise("s"))
+    # A match starts where the text or the last match does, or after a removed line.
+    left = F.regexp_replace(F.array_join(kinds, ""), r"(?:\G|(?<=-))s(?=s*+(?!L))", "-")
+    return F.zip_with(lines, F.regexp_extract_all(left, F.lit("."), F.lit(0)), lambda x, kind: F.when(kind != "-", x))
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
     """The documents with their remaining lines as ``text``, and ``n_removed``, the lines that went or lost pieces."""
     removed = repeated_lines(docs, min_words, near_words).withColumnRenamed("doc_id", "_id")
@@ -170,9 +179,15 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_word
         pieces = F.filter(_pieces(line, near_words), lambda _, k: ~F.array_contains(parts, k + 1))
         return F.when(parts.isNull(), line).when(~F.array_contains(parts, 0), F.nullif(F.rtrim(F.array_join(pieces, "")), F.lit("")))
 
-    # array_join leaves out nulls.
-    left = F.array_join(F.transform(F.split("text", "\n"), lambda line, i: rest(line, F.try_element_at("removed", i))), "\n")
+    def changed(before: Column, after: Column) -> Column:
+        return before.rlike(r"\S") & ~before.eqNullSafe(after)
+
+    lines = F.split("text", "\n")
     joined = docs.select(*kept).join(removed, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)).select(
-        *kept, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")
+    cut = joined.withColumn("_rest", F.when(F.col("removed").isNotNull(), F.transform(lines, lambda line, i: rest(line, F.try_element_at("removed", i)))))
+    cut = cut.withColumn("_rest", F.when(F.col("removed").isNotNull(), _without_stranded(F.col("_rest"), min_words)))
+    n_removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size(F.filter(F.zip_with(lines, "_rest", changed), lambda x: x)))
+    # array_join leaves out nulls.
+    return cut.withColumn("n_removed", n_removed).withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join("_rest", "\n"))).select(
+        *kept, "n_removed"
     ).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))

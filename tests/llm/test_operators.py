@@ -141,6 +141,13 @@ def test_pieces_of_long_lines_go_when_they_repeat(spark):
     assert len(kept.get(4, "").split()) < 100
 
 
+def test_short_lines_go_with_the_lines_beside_them(spark):
+    a, b, c = (sentence(k, 8) for k in (40, 41, 42))
+    rows = [(0, f"Title\n{a}\n\nNote\n{b}\nEnd"), (1, f"Title\n{a}\n\nNote\n{b}\nEnd"), (2, f"Top\n{a}\nMid\n{b}\nLow\n{c}\nEnd"), (3, "Title\nEnd")]
+    kept = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept == {0: (rows[0][1], 0), 2: (f"Low\n{c}\nEnd", 4), 3: ("Title\nEnd", 0)}
+
+
 def test_quality_rules():
     prose = (sentence(6, 30) + ".\n") * 1 + sentence(7, 30) + "."
     menu = "Home | News | Sport | About | Contact | Help\n"
