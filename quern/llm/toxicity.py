@@ -6,20 +6,23 @@ channel: each sign may stand for several letters, and a repeated letter may
 stand for one. A Viterbi search over this lattice finds the likeliest word
 under a model of letter triples, counted over the whole corpus.
 
-The classifier knows words and word beginnings that mark toxic texts, each with
-the share of toxic texts among the labelled ones that hold it. It is fitted on
-at most ``FIT_ROWS`` labelled texts. A text's score joins the marks it holds
-(the chance that at least one of them is right).
-
-Null and empty texts, and texts without marks, get the lowest score. Equal
-texts get equal scores. Without toxic labels every score is the lowest.
+The classifier knows the words and word beginnings of the labelled texts. Each
+has a weight, however rare it is: its smoothed log-odds of being in a toxic
+text, raised to a power so that telling marks outweigh the chance leanings of
+the many others. The weights of a text add up, so several weaker marks decide
+together. A logistic curve turns sums into scores; it is fitted on sums for
+which a text's own label was not counted. Marks are numbered by a hash, which
+bounds the size of the model. At most ``FIT_ROWS`` labelled texts are used.
+
+Null and empty texts, and texts without words, get the lowest score. Equal
+texts get equal scores. Every score is the lowest without toxic or clean labels,
+or if the marks of labelled texts tell nothing about each other.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,9 +35,10 @@ from quern.llm.columns import packed
 
 #: Labelled texts that a fit uses at most, in a fixed random order.
 FIT_ROWS = 20_000
-#: A mark is in this share of the toxic texts at least, and most texts that hold it are toxic.
-LEAST_SHARE, LEAST_PRECISION = 0.01, 0.9
-MOST_MARKS = 20_000
+#: Numbers that marks are hashed to.
+WEIGHTS = 1 << 20
+#: Texts of the average kind that each mark is taken to be in besides those counted, and the power of its log-odds.
+PRIOR_TEXTS, POWER = 3, 4
 LOWEST = 0.01
 BEGINNINGS = (4, 5, 6)
 #: Letters that a sign may stand for.
@@ -136,37 +140,78 @@ class Restorer:
         return words
 
 
-def marks(words: set[str]) -> set[str]:
-    """What a classifier may know of a text: its words, and the beginnings of longer ones, which end in ``-``."""
-    out = set(words)
-    for n in BEGINNINGS:
-        out.update([w[:n] + "-" for w in words if len(w) > n])
-    return out
+def marks(word: str) -> list[int]:
+    """The numbers of a word and of its beginnings."""
+    names = [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+    return [zlib.crc32(x.encode("utf-8", "replace")) % WEIGHTS for x in names]
+
+
+@dataclass
+class Marker:
+    """Lists the marks of texts."""
+
+    restorer: Restorer
+    known: dict[str, list[int]] = field(default_factory=dict)
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The different marks of a text, in order."""
+        found: set[int] = set()
+        if len(self.known) > 200_000:
+            self.known.clear()
+        for word in self.restorer.words(text or ""):
+            numbers = self.known.get(word)
+            if numbers is None:
+                numbers = self.known[word] = marks(word)
+            found.update(numbers)
+        return np.sort(np.fromiter(found, np.int32, len(found)))
+
+
+def _weights(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Weights of marks by the toxic and clean texts that hold them; ``share`` of all texts is toxic."""
+    odds = np.log((toxic + PRIOR_TEXTS * share) / (clean + PRIOR_TEXTS * (1 - share)) * (1 - share) / share)
+    return np.sign(odds) * np.abs(odds) ** POWER
+
+
+def _curve(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and constant of a logistic curve for which toxic and clean texts count the same in all."""
+    share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
+    scale = sums.std() or 1.0
+    x, b = np.column_stack([sums / scale, np.ones(len(sums))]), np.zeros(2)
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
+        b -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (share * (p - toxic)) + 1e-4 * b)
+    return float(b[0] / scale), float(b[1])
+
+
+def weigh(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray | None, float]:
+    """A weight for each number of a mark, and the constant to add to their sum."""
+    bad, clean = (np.bincount(np.concatenate([x for x, t in zip(texts, toxic, strict=True) if t == kind]), minlength=WEIGHTS) for kind in (True, False))
+    share = float(toxic.mean())
+    sums = np.array([_weights(bad[x] - t, clean[x] - (not t), share).sum() for x, t in zip(texts, toxic.tolist(), strict=True)])
+    slope, constant = _curve(sums, toxic)
+    return (_weights(bad, clean, share) * slope, constant) if slope > 0 else (None, 0.0)
 
 
 @dataclass
 class Model:
-    """Letter model and marks of a fitted classifier."""
+    """Letter model and weights of a fitted classifier; no weights if the labels teach nothing."""
 
     triples: np.ndarray
-    precision: dict[str, float]
+    weights: np.ndarray | None = None
+    constant: float = 0.0
 
     def score(self, text: Column | str) -> Column:
         """Scores from 0 to 1 for a text column."""
         shared = self
 
         def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            restorer, known = Restorer(shared.triples), shared.precision
-            lengths = [n for n in BEGINNINGS if any(len(m) == n + 1 and m[-1] == "-" for m in known)]
+            marker = Marker(Restorer(shared.triples))
             for column in texts:
                 out = []
                 for text in column:
-                    words = restorer.words(text.as_py() or "")
-                    held = words & known.keys()
-                    for n in lengths:
-                        held |= {w[:n] + "-" for w in words if len(w) > n} & known.keys()
-                    wrong = math.prod(1 - known[m] for m in held)
-                    out.append(max(LOWEST, 1 - wrong) if held else LOWEST)
+                    held = marker.of(text.as_py()) if shared.weights is not None else ()
+                    total = float(shared.weights[held].sum()) + shared.constant if len(held) else -50.0
+                    out.append(max(LOWEST, 1 / (1 + float(np.exp(-np.clip(total, -50, 50))))))
                 yield pa.array(out, pa.float64())
 
         return F.arrow_udf(scores, "double")(text)
@@ -183,22 +228,14 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     # At most ``fit_rows`` pairs of an id and a label; equal texts count once.
     texts = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text", "toxic"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, seen = Restorer(triples), (Counter(), Counter())
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marker = Marker(Restorer(triples))
         for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                seen[toxic].update(marks(restorer.words(text or "")))
-                seen[toxic][""] += 1  # counts texts
-        for toxic in (0, 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen[toxic].keys(), pa.string()), pa.array([n * (1 - toxic) for n in seen[toxic].values()], pa.int64()), pa.array([n * toxic for n in seen[toxic].values()], pa.int64())],
-                names=["mark", "clean", "toxic"],
-            )
-
-    counts = texts.mapInArrow(count, "mark string, clean bigint, toxic bigint").groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    total = counts.where("mark = ''").select(F.col("toxic").alias("of"))
-    precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
-    telling = (F.col("mark") != "") & (F.col("toxic") >= F.greatest(F.lit(3), F.col("of") * LEAST_SHARE)) & (precision >= LEAST_PRECISION)
-    # With a least share, few marks can qualify; the limit only bounds what reaches the driver.
-    found = counts.crossJoin(F.broadcast(total)).where(telling).select("mark", "toxic", precision.alias("p")).orderBy(F.desc("toxic"), "mark").limit(MOST_MARKS)
-    return Model(triples, {r["mark"]: r["p"] for r in found.collect()})
+            held = [marker.of(text.as_py()).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), batch["toxic"]], names=["marks", "toxic"])
+
+    rows = sorted((bytes(r["marks"]), r["toxic"]) for r in texts.mapInArrow(describe, "marks binary, toxic boolean").where(F.octet_length("marks") > 0).collect())
+    toxic = np.array([t for _, t in rows], bool)
+    if not toxic.any() or toxic.all():
+        return Model(triples)
+    return Model(triples, *weigh([np.frombuffer(m, np.int32) for m, _ in rows], toxic))

@@ -176,5 +176,16 @@ def test_toxicity_finds_disguised_words(spark, empty):
     odd = ["you gr0bble", "s n a r k you", "grobbbble", "a calm day", None, ""]
     scores = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "i int, t string").coalesce(1).select(model.score("t")).collect()]
     assert [s >= 0.5 for s in scores] == [True, True, True, False, False, False]
-    assert toxicity.fit(empty, table.where("false")).precision == {}
+    untaught = toxicity.fit(empty, table.where("false"))
+    assert {r[0] for r in table.select(untaught.score("text")).collect()} == {toxicity.LOWEST}
+
+
+def test_several_weak_marks_make_a_text_toxic(spark):
+    # Made-up texts; these six stand for insults, each of which is in six toxic texts only.
+    rude = ["zorbik", "quaddle", "fimpo", "vexnar", "juprot", "wyglim"]
+    rows = [(i, sentence(i, 20) + (" " + " ".join(rude[(i + k) % 6] for k in range(3)) if i < 12 else ""), float(i < 12)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic double")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    new = [(0, sentence(500, 20) + " fimpo zorbik"), (1, sentence(501, 20))]
+    assert [r[0] >= 0.5 for r in spark.createDataFrame(new, "i int, t string").coalesce(1).select(model.score("t")).collect()] == [True, False]
 
