@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, line_dedup, line_quality, secret_scan, sharding, shingle_join, token_files, toxicity
+from quern.llm import (
+    decontamination,
+    filter_audit,
+    license_scan,
+    line_dedup,
+    line_quality,
+    secret_scan,
+    sharding,
+    shingle_join,
+    source_audit,
+    token_files,
+    toxicity,
+)
 from quern.llm.bpe_automaton import BpeCodec
 from quern.workspace import new_job_folder
 
@@ -113,3 +125,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% similar."""
     return shingle_join.similar_groups(_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of every source with those of the other sources in its language."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents", "lang", "source", "text"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can be applied."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "source", "text")
+    return filter_audit.audit_filters(filter_audit.judged_documents(docs, _table(spark, data_dir, "labels", "doc_id", "quality", "toxic"), "source"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts in every document."""
+    found = _table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", license_scan.LicenseScanner().column("text").alias("f"))
+    return found.select(
+        "doc_id", *(f"f.{c}" for c in ("n_words", "n_base", "first_word", "last_word")),
+        *(F.array_join(f"f.{c}", ",").alias(c) for c in ("base_labels", "labels")), "f.score",
+    )

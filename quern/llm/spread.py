@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 SALTS = 32
 
 
-def spread_join(rows: DataFrame, groups: DataFrame, on: list[str], salts: int = SALTS) -> DataFrame:
-    """Inner join of ``rows`` with ``groups``, which has one row per key and is copied to each salt.
+def spread_join(rows: DataFrame, groups: DataFrame, on: list[str], salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Inner (or left) join of ``rows`` with ``groups``, which has one row per key and is copied to each salt.
 
     Meant for ``groups`` that list repeated keys only, so that the copies stay few.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
-    return dealt.join(groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), [*on, "_salt"]).drop("_salt")
+    return dealt.join(groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), [*on, "_salt"], how).drop("_salt")
