@@ -1,6 +1,7 @@
 """How the words of each source differ from those of the other sources in its language.
 
-Texts are cut at white space into chunks, which are counted per document. Each
+Texts are cut at white space into chunks, which are counted per document,
+without the signs and digits around their letters. Each
 chunk that occurs anywhere is then split into its terms once, and the terms are
 joined back to the counts. Terms are runs of letters (A-Z in lower case) and
 characters beyond ASCII; a language keeps those in at least three of its
@@ -37,7 +38,9 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 BILLION = 1_000_000_000
 #: Chunks of one task that are counted together before they are passed on.
-HELD_CHUNKS = 200_000
+HELD_CHUNKS = 600_000
+#: What may stand before and after the terms of a chunk; chunks that differ in nothing else are one.
+EDGES = bytes(c for c in range(128) if not chr(c).isalpha())
 CHUNKS = "lang string, source string, chunk string, n bigint, documents bigint, first bigint, last bigint"
 CHUNK_NAMES = [c.split()[0] for c in CHUNKS.split(", ")]
 
@@ -60,7 +63,8 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for number, lang, source, text in zip(*(batch[c] for c in ("number", "lang", "source", "text")), strict=True):
             at, chunks = number.as_py(), held.setdefault((lang.as_py(), source.as_py()), {})
             size -= len(chunks)
-            for chunk, n in Counter((text.as_py() or b"").lower().split()).items():
+            cut = [chunk.strip(EDGES) for chunk in text.as_py().lower().split()]
+            for chunk, n in Counter(cut).items():
                 if (seen := chunks.get(chunk)) is None:
                     chunks[chunk] = [n, 1, at, at]
                 else:
