@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quern.workspace import new_job_folder, stage
 
+#: Values that differ by no more than this share of themselves rank as equal.
+NEAR_EQUAL = 1e-9
+
 
 def sort_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Sort by the keys and, inside each group, by ``order`` (a secondary sort).
@@ -54,6 +57,37 @@ def number_groups(
     return numbered.withColumn(pos_col, F.col("_place") + F.coalesce("_before", F.lit(0))).select(*df.columns, pos_col)
 
 
+def _falls(earlier: Column, value: Column) -> Column:
+    """1 where a value is lower than the one before it by more than rounding explains."""
+    apart = earlier - value > F.greatest(F.abs(earlier), F.abs(value)) * NEAR_EQUAL
+    return F.coalesce(apart, F.lit(False)).cast("bigint")
+
+
+def near_equal_runs(df: DataFrame, value: str, keys: Sequence[str], run_col: str = "run") -> DataFrame:
+    """Number the runs of equal values in each group from 0, highest first.
+
+    Neighbours in sorted order belong to one run if they differ by at most one
+    part in a billion, as sums that are equal in exact arithmetic may do.
+    """
+    by_value = Window.partitionBy(*keys).orderBy(F.desc(value))
+    fall = df.withColumn("_fall", _falls(F.lag(value).over(by_value), F.col(value)))
+    return fall.withColumn(run_col, F.sum("_fall").over(by_value)).drop("_fall")
+
+
+def near_equal_runs_overall(df: DataFrame, value: str, run_col: str = "run", ranges: int | None = None) -> DataFrame:
+    """``near_equal_runs`` over the whole table, which is cut into ranges of values to spread the work."""
+    dealt = in_ranges(df, [F.desc(value)], ranges)
+    by_value = Window.partitionBy("_range").orderBy(F.desc(value))
+    # One row per range: where it ends, for the next one, and how many runs end inside it.
+    lowest = F.lag("_lowest").over(Window.orderBy("_range"))
+    ends = dealt.groupBy("_range").agg(F.min(value).alias("_lowest")).select("_range", lowest.alias("_above"))
+    earlier = F.coalesce(F.lag(value).over(by_value), "_above")
+    falls = dealt.join(F.broadcast(ends), "_range").withColumn("_fall", _falls(earlier, F.col(value))).drop("_above")
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sums = falls.groupBy("_range").agg(F.sum("_fall").alias("_n")).select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    return falls.join(F.broadcast(sums), "_range").withColumn(run_col, F.sum("_fall").over(by_value) + F.col("_before")).drop("_range", "_fall", "_before")
+
+
 def top_k_per_group(
     df: DataFrame,
     keys: Sequence[str],
