@@ -83,15 +83,5 @@ def grouped_decimal(c: Column) -> Column:
     return F.call_function("format_number", c, F.lit("#,##0.#####"))
 
 
-def near_equal_key(c: Column, digits: int = 11) -> Column:
-    """An ordering key that merges doubles equal to about ``digits`` significant digits.
-
-    Sums and products that are equal in exact arithmetic can differ in the last
-    bit depending on evaluation order; ranking on this key keeps ties stable.
-    """
-    scale = F.pow(F.lit(10.0), F.lit(digits) - F.ceil(F.log10(F.abs(c))))
-    return F.when((c == 0) | c.isNull(), c).otherwise(F.rint(c * scale) / scale)
-
-
 def _quote(sep: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in sep)

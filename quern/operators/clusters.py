@@ -77,7 +77,7 @@ def cluster_documents(matrix: DataFrame, k: int = 20, max_rounds: int = 100) ->
 
     # Keys are hashes, so the first ones are a random choice. Each starts a cluster, and the first takes in all others.
     first = vectors.select("key").orderBy("key").limit(k).withColumn("start", F.row_number().over(Window.orderBy("key")) - 1)
-    k = min(k, first.count())
+    k = max(1, min(k, first.count()))
     seeds = vectors.join(first, "key").select(F.lit(1).alias("n"), "key", F.col("start").alias("cluster"))
     placed = vectors.join(first, "key", "left").select("key", "n", F.coalesce("start", F.lit(0)).alias("cluster"))
     centres, lengths = _means(entries, seeds, k, f"{folder}/centres-0")

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import near_equal_key
-from quern.operators.ranking import top_k_per_group
+from quern.operators.ranking import NEAR_EQUAL, near_equal_runs, top_k_per_group
 from quern.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
@@ -65,13 +64,34 @@ def item_scores(
     )
 
 
+def latest_items(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id``: the item of the last row of each user who rated two items or more."""
+    users = ratings.groupBy("user_id").agg(
+        F.max(F.struct("line_id", "item_id"))["item_id"].alias("item_id"), F.min("item_id").alias("_least"), F.max("item_id").alias("_most")
+    )
+    return users.where("_least < _most").select("user_id", "item_id")
+
+
+def places(scores: DataFrame, ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """``user_id, item_id, pos``: where each user's item in ``items`` comes among those the user has not rated.
+
+    The place is one more than the number of better items, so no list is sorted.
+    Of nearly equal scores the smaller ``item_id`` is better. ``pos`` is null for items without a score.
+    """
+    own = items.join(scores, ["user_id", "item_id"], "left").select("user_id", F.col("item_id").alias("_item"), F.col("score").alias("_score"))
+    room = F.greatest(F.abs("score"), F.abs("_score")) * NEAR_EQUAL
+    ahead = (F.col("score") - F.col("_score") > room) | (F.abs(F.col("score") - F.col("_score")) <= room) & (F.col("item_id") < F.col("_item"))
+    better = scores.join(own, "user_id").where(ahead).join(ratings.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    counted = own.join(better.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")), "user_id", "left")
+    pos = F.when(F.col("_score").isNotNull(), F.coalesce("_n", F.lit(0)) + 1)
+    return counted.select("user_id", F.col("_item").alias("item_id"), pos.alias("pos"))
+
+
 def top_unseen(scores: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best items among those not rated: (user_id, pos, item_id, score)."""
     rated = ratings.select("user_id", "item_id").distinct()
     unseen = scores.join(rated, ["user_id", "item_id"], "left_anti")
-    ranked = top_k_per_group(
-        unseen, ["user_id"], [near_equal_key(F.col("score")).desc(), F.col("item_id").asc()], k
-    )
+    ranked = top_k_per_group(near_equal_runs(unseen, "score", ["user_id"]), ["user_id"], [F.col("run"), F.col("item_id")], k)
     return ranked.select("user_id", F.col("pos").cast("int"), "item_id", "score")
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import TERM_PATTERN, near_equal_key
-from quern.operators.ranking import top_k, top_k_per_group
+from quern.functions.text import TERM_PATTERN
+from quern.operators.ranking import near_equal_runs, top_k, top_k_per_group
 from quern.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 IDF_VARIANTS = ("floor_ln", "ln", "log2")
@@ -125,7 +125,5 @@ def document_vectors(weights: DataFrame) -> DataFrame:
 
 def top_terms(weights: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-weighted terms of each document: (doc_id, pos, term, weight)."""
-    ranked = top_k_per_group(
-        weights, ["doc_id"], [near_equal_key(F.col("weight")).desc(), F.col("term").asc()], k
-    )
+    ranked = top_k_per_group(near_equal_runs(weights, "weight", ["doc_id"]), ["doc_id"], [F.col("run"), F.col("term")], k)
     return ranked.select("doc_id", F.col("pos").cast("int"), "term", "weight")

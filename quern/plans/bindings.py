@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.functions.text import near_equal_key
-
 from quern.operators import friends, pagerank as pr, recommend, sketches, text
 from quern.operators.dictionary import segment_with_dictionary
 from quern.operators.matrix import vocabulary
-from quern.operators.ranking import monthly_top_readings, top_k
+from quern.operators.ranking import monthly_top_readings, near_equal_runs_overall, top_k
 from quern.plans import jobs
 from quern.sinks import text as sink
 from quern.sources import layouts, parsers
@@ -229,7 +227,7 @@ def friend_circles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str) -> pr.LinkGraph:
-    return pr.link_graph(jobs.link_adjacency(spark, _table(data_dir, "link_lines")).select("node", "neighbors"))
+    return pr.link_graph(jobs.link_adjacency(_lines(spark, data_dir, "link_lines")).select("node", "neighbors"))
 
 
 def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +235,11 @@ def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.pagerank_job(spark, _table(data_dir, "link_lines"), new_job_folder(spark, "pagerank")).ranks
 
 
+def pagerank_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page ranks before and after the newest file of links: (node, old_rank, rank)."""
+    return jobs.pagerank_refresh_job(spark, _table(data_dir, "link_lines"), new_job_folder(spark, "pagerank_refresh"))
+
+
 def pagerank_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link ranks resumed from the saved round in rank_state_lines: (node, rank, rounds)."""
     return jobs.pagerank_restart_job(
@@ -291,7 +294,7 @@ def read_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred highest-ranked pages of the default run: (pos, node, rank)."""
     ranks = pr.pagerank(_graph(spark, data_dir)).ranks
-    ranked = top_k(ranks, [near_equal_key(F.col("rank")).desc(), F.col("node").asc()], 100)
+    ranked = top_k(near_equal_runs_overall(ranks, "rank"), [F.col("run"), F.col("node")], 100)
     return ranked.select(F.col("pos").cast("int"), "node", "rank")
 
 
@@ -421,6 +424,16 @@ def rejected_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.rejected(parsers.parse_sparse_matrix(_lines(spark, data_dir, "matrix_lines")))
 
 
+def related_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most similar to each one of the sparse matrix: (doc_id, pos, other_id, similarity)."""
+    return jobs.related_documents_job(spark, _table(data_dir, "matrix_lines"), new_job_folder(spark, "related"))
+
+
+def document_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the sparse matrix in twenty clusters: (doc_id, cluster, distance)."""
+    return jobs.document_clusters_job(spark, _table(data_dir, "matrix_lines"), new_job_folder(spark, "clusters"))
+
+
 # -------------------------------------------------------------- recommender
 
 
@@ -480,6 +493,11 @@ def recommend_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.top_unseen(scores, ratings, 10)
 
 
+def recommender_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each user's hidden latest item comes among the recommendations: (user_id, item_id, pos, hit)."""
+    return jobs.recommender_holdout_job(spark, _table(data_dir, "rating_lines"), new_job_folder(spark, "holdout"))
+
+
 def item_cooccurrence_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the twenty items most often co-rated: (item_a, pos, item_b, n)."""
     return recommend.cooccurrence_top_k(recommend.item_cooccurrence(_ratings(spark, data_dir)), 20)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators import friends, pagerank as pr, recommend, text
+from quern.operators.clusters import cluster_documents
 from quern.operators.matrix import matrix_line, sparse_rows, vocabulary
 from quern.operators.ranking import monthly_anomalies, monthly_top_readings, sorted_readings, year_bucket
+from quern.operators.similar import related_documents
 from quern.sinks import text as sink
 from quern.sources import layouts, parsers
 from quern.sources.lines import exclude_files, read_line_table, read_lines
@@ -126,35 +128,47 @@ def friend_list_lines(ranked: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- pagerank
 
 
-def link_adjacency(spark: SparkSession, links_path: str) -> DataFrame:
-    """Adjacency rows of the link lines, repeated identical lines counted once."""
-    lines = read_line_table(spark, links_path).dropDuplicates(["line"])
-    return parsers.parse_adjacency(lines)
+def link_adjacency(lines: DataFrame) -> DataFrame:
+    """Adjacency rows of link lines, repeated identical lines counted once."""
+    return parsers.parse_adjacency(lines.dropDuplicates(["line"]))
 
 
-def _round_saver(graph_links: DataFrame, out: str):
-    def save(i: int, state: DataFrame) -> None:
-        state.join(graph_links, "node", "left").select(
-            sink.rank_state_line(
-                F.col("node"), F.col("rank"), F.coalesce("links", F.array().cast("array<string>"))
-            ).alias("line")
-        ).write.mode("overwrite").text(f"{out}/rounds/round-{i:04d}")
-
-    return save
-
-
-def _last_saved_round(spark: SparkSession, out: str) -> int:
-    rounds = [
-        int(name.split("-")[1])
-        for name in list_folders(spark, f"{out}/rounds")
-        if name.startswith("round-") and path_exists(spark, f"{out}/rounds/{name}/_SUCCESS")
-    ]
-    return max(rounds, default=0)
+class _SavedRounds:
+    """Rounds of one ranking, as ``node<TAB>rank<TAB>link...`` under ``<out>/rounds/input=<digest>/round=<number>``.
 
+    The digest tells what was ranked, so rounds of other links are never taken
+    up. The first round replaces all that ``<out>/rounds`` holds.
+    """
 
-def _saved_ranks(spark: SparkSession, out: str, number: int) -> DataFrame:
-    saved = parsers.parse_rank_state(read_lines(spark, f"{out}/rounds/round-{number:04d}"))
-    return parsers.accepted(saved).select("node", "rank")
+    def __init__(self, spark: SparkSession, out: str, ranked: DataFrame):
+        row = F.xxhash64(*ranked.columns)
+        same = ranked.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(row), F.lit(0)), F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0))).first()
+        self.spark, self.root = spark, f"{out}/rounds"
+        self.digest = "-".join(str(part) for part in same)
+
+    def folder(self, number: int) -> str:
+        return f"{self.root}/input={self.digest}/round={number}"
+
+    def last(self) -> int:
+        """The last round that was saved whole, or 0."""
+        names = list_folders(self.spark, f"{self.root}/input={self.digest}")
+        # The first round is written from the top, so the mark of its end is there.
+        ends = {int(n.split("=")[1]): self.root if n == "round=1" else f"{self.root}/input={self.digest}/{n}" for n in names}
+        return max((n for n, folder in ends.items() if path_exists(self.spark, f"{folder}/_SUCCESS")), default=0)
+
+    def ranks(self, number: int) -> DataFrame:
+        saved = parsers.parse_rank_state(read_lines(self.spark, self.folder(number)))
+        return parsers.accepted(saved).select("node", "rank")
+
+    def save(self, number: int, state: DataFrame, links: DataFrame) -> None:
+        targets = F.coalesce("links", F.array().cast("array<string>"))
+        lines = state.join(links, "node", "left").select(sink.rank_state_line(F.col("node"), F.col("rank"), targets).alias("line"))
+        if number == 1:
+            placed = lines.withColumns({"input": F.lit(self.digest), "round": F.lit(1)})
+            # Replaces other rounds even where the session overwrites single partitions.
+            placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("input", "round").text(self.root)
+        else:
+            lines.write.mode("overwrite").text(self.folder(number))
 
 
 @dataclass
@@ -165,9 +179,9 @@ class RankJobResult:
 
 
 def _run_rank_job(
-    spark: SparkSession, adjacency: DataFrame, out: str, start: DataFrame | None,
-    tol: float, max_iter: int,
+    adjacency: DataFrame, out: str, start: DataFrame | None, tol: float, max_iter: int, resume: bool = True
 ) -> RankJobResult:
+    spark = adjacency.sparkSession
     graph = pr.link_graph(adjacency.select("node", "neighbors"))
     # Each page's links, built once and partitioned like the rank state, for the per-round text.
     links = pr.pin(
@@ -175,52 +189,79 @@ def _run_rank_job(
         "node",
         graph.nodes.rdd.getNumPartitions(),
     )
-    done = _last_saved_round(spark, out)
+    saved = _SavedRounds(spark, out, adjacency)
+    done = saved.last() if resume else 0
     result = None
     if done:
         # Ranks are saved with their exact decimal form, so resuming loses nothing.
-        before, start = _saved_ranks(spark, out, done - 1) if done > 1 else start, _saved_ranks(spark, out, done)
+        before, start = saved.ranks(done - 1) if done > 1 else start, saved.ranks(done)
         change = pr.rank_change(pr.changed_state(graph, before, start), graph.n).first()["delta"]
         if change < tol:
             result = pr.RankResult(ranks=start, rounds=0)
     if result is None:
         result = pr.pagerank(
             graph, tol=tol, max_iter=max_iter - done, start=start,
-            on_round=_round_saver(links, out), first_round=done + 1,
+            on_round=lambda number, state: saved.save(number, state, links), first_round=done + 1,
         )
     rounds = done + result.rounds
     ranks = _typed(result.ranks.withColumn("rounds", F.lit(rounds).cast("int")), f"ranks-round-{rounds:04d}")
     return RankJobResult(ranks=ranks, rounds=rounds, deltas=result.deltas)
 
 
-def pagerank_job(spark: SparkSession, links_path: str, out: str, tol: float = 0.001, max_iter: int = 100) -> RankJobResult:
+def rank_links(lines: DataFrame, out: str, tol: float = 0.001, max_iter: int = 100, resume: bool = True) -> RankJobResult:
     """Link ranking from rank 1.0 until the truncated mean change drops below ``tol``.
 
-    Each round's state is saved as ``node<TAB>rank<TAB>link...`` under
-    ``<out>/rounds/round-NNNN``; a rerun on the same ``out`` resumes after the
-    last saved round, or returns its ranks if that round met the stop rule.
+    Each round's state is saved under ``<out>/rounds``. A rerun on the same ``out``
+    and links resumes after the last saved round, or returns its ranks if that
+    round met the stop rule; with other links, or without ``resume``, it starts
+    afresh and replaces the saved rounds.
+    """
+    return _run_rank_job(link_adjacency(lines).select("node", "neighbors"), out, None, tol, max_iter, resume)
+
+
+def pagerank_job(
+    spark: SparkSession, links_path: str, out: str, tol: float = 0.001, max_iter: int = 100, resume: bool = True
+) -> RankJobResult:
+    """``rank_links`` for the line table at ``links_path``."""
+    return rank_links(read_line_table(spark, links_path), out, tol, max_iter, resume)
+
+
+def pagerank_refresh_job(spark: SparkSession, links_path: str, out: str) -> DataFrame:
+    """Rank the links before the newest file arrived, then all of them: (node, old_rank, rank).
+
+    Both rankings use the same folder; the second starts from rank 1.0 and
+    leaves only its own rounds. ``old_rank`` is null for pages that only the
+    newest file names, so for all if there is no other file.
     """
-    return _run_rank_job(spark, link_adjacency(spark, links_path), out, None, tol, max_iter)
+    lines = read_line_table(spark, links_path)
+    newest = lines.agg(F.max("file")).first()[0]
+    earlier = lines.where(F.col("file") < newest) if newest is not None else lines
+    old = lines.select(F.lit(None).cast("string").alias("node"), F.lit(None).cast("double").alias("old_rank")).where("false")
+    if not earlier.isEmpty():
+        old = rank_links(earlier, out, resume=False).ranks.select("node", F.col("rank").alias("old_rank"))
+    return rank_links(lines, out, resume=False).ranks.join(old, "node", "left").select("node", "old_rank", "rank")
 
 
 def pagerank_restart_job(spark: SparkSession, rank_state_path: str, out: str, tol: float = 0.001, max_iter: int = 100) -> RankJobResult:
     """Resume link ranking from a saved round; lines without a finite rank are quarantined."""
     good = _parse_once(parsers.parse_rank_state(read_line_table(spark, rank_state_path)), out, "rank_state")
-    return _run_rank_job(spark, good.select("node", "neighbors"), out, good.select("node", "rank"), tol, max_iter)
+    return _run_rank_job(good.select("node", "neighbors", "rank"), out, good.select("node", "rank"), tol, max_iter)
 
 
 # ------------------------------------------------------------------- TF-IDF
 
 
+def _documents_once(spark: SparkSession, posts_path: str, out: str) -> DataFrame:
+    return _parse_once(parsers.parse_documents(read_line_table(spark, posts_path)), out, "documents")
+
+
 def tf_count_job(spark: SparkSession, posts_path: str, out: str) -> DataFrame:
     """Per-document term counts and the corpus size N.
 
     Writes ``<out>/rejected``, ``<out>/term_counts`` (``term_docid<TAB>tf``) and,
     in a folder of its own, ``<out>/term_counts/_corpus_size`` (``count<TAB>N``).
     """
-    parsed = parsers.parse_documents(read_line_table(spark, posts_path))
-    _quarantine(parsed, out)
-    docs = parsers.accepted(parsed)
+    docs = _documents_once(spark, posts_path, out)
     tf = _typed(text.term_frequency(text.segment_terms(docs)), "term_counts")
     sink.write_lines(tf.select(sink.term_count_line().alias("line")), f"{out}/term_counts")
     sink.write_lines(
@@ -242,10 +283,10 @@ def read_saved_corpus_size(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.substring_index("line", "\t", -1).cast("bigint").alias("n"))
 
 
-def df_count_job(spark: SparkSession, term_counts_folder: str, out_path: str) -> DataFrame:
-    """Document frequency of each term from saved term counts; fails if ``out_path`` exists."""
+def df_count_job(spark: SparkSession, term_counts_folder: str, out_path: str, replace: bool = False) -> DataFrame:
+    """Document frequency of each term from saved term counts; fails if ``out_path`` exists, unless told to ``replace`` it."""
     df = text.document_frequency(read_saved_term_counts(spark, term_counts_folder))
-    sink.write_lines(df.select(sink.doc_frequency_line().alias("line")), out_path, mode="error")
+    sink.write_lines(df.select(sink.doc_frequency_line().alias("line")), out_path, mode="overwrite" if replace else "error")
     return parsers.accepted(layouts.parse_doc_frequencies(read_lines(spark, out_path))).select("term", "df")
 
 
@@ -265,10 +306,10 @@ def tfidf_weight_job(
     return weights
 
 
-def tfidf_jobs(spark: SparkSession, posts_path: str, out: str, idf: str = "floor_ln") -> DataFrame:
-    """The three TF-IDF jobs in order, each reading the previous one's saved output."""
+def tfidf_jobs(spark: SparkSession, posts_path: str, out: str, idf: str = "floor_ln", replace: bool = False) -> DataFrame:
+    """The three TF-IDF jobs in order, each reading the previous one's saved output; ``replace`` allows a rerun."""
     tf_count_job(spark, posts_path, f"{out}/tf")
-    df_count_job(spark, f"{out}/tf/term_counts", f"{out}/df")
+    df_count_job(spark, f"{out}/tf/term_counts", f"{out}/df", replace)
     return tfidf_weight_job(spark, f"{out}/tf/term_counts", f"{out}/df", f"{out}/weights", idf)
 
 
@@ -278,9 +319,7 @@ def tfidf_matrix_job(spark: SparkSession, posts_path: str, out: str) -> DataFram
     Writes ``<out>/matrix`` (``doc_id idx:weight ...`` lines, CRLF endings) and
     ``<out>/vocabulary`` (``term<TAB>idx``).
     """
-    parsed = parsers.parse_documents(read_line_table(spark, posts_path))
-    _quarantine(parsed, out)
-    docs = parsers.accepted(parsed)
+    docs = _documents_once(spark, posts_path, out)
     terms = _typed(text.segment_terms(docs), "terms")
     tf = text.term_frequency(terms)
     df = text.document_frequency(tf)
@@ -354,3 +393,66 @@ def recommend_items_job(spark: SparkSession, ratings_path: str, out: str) -> Dat
     scores = _typed(recommend.item_scores(ratings, cooc), "scores")
     sink.write_lines(scores.select(sink.item_score_line().alias("line")), f"{out}/scores")
     return scores
+
+
+# ------------------------------------------------------------- all programs
+
+
+def nightly_run(spark: SparkSession, posts: str, readings: str, friend_lists: str, links: str, ratings: str, out: str) -> DataFrame:
+    """Run the six programs, each into its own folder under ``out``, and report on them.
+
+    Replaces what an earlier run left there; nothing is resumed. The report has a
+    row per program: (job, lines_in, rejected, records, total), where ``total``
+    adds up the counts, values, ranks, weights or scores of its records.
+    """
+    runs = (
+        ("word_count_job", posts, None, "n", lambda to: word_count_job(spark, posts, to)),
+        ("monthly_top_readings_job", readings, "rejected", "value", lambda to: monthly_top_readings_job(spark, readings, to)),
+        ("friend_suggestion_job", friend_lists, None, "mutual", lambda to: friend_suggestion_job(spark, friend_lists, to)),
+        ("pagerank_job", links, None, "rank", lambda to: pagerank_job(spark, links, to, resume=False).ranks),
+        ("tfidf_weight_job", posts, "tf/rejected", "weight", lambda to: tfidf_jobs(spark, posts, to, replace=True)),
+        ("recommend_items_job", ratings, "rejected", "score", lambda to: recommend_items_job(spark, ratings, to)),
+    )
+    report = []
+    for job, lines, rejected, value, run in runs:
+        folder = f"{out}/{job}"
+        records, total = run(folder).agg(F.count(F.lit(1)), F.coalesce(F.sum(value), F.lit(0)).cast("double")).first()
+        skipped = spark.read.parquet(f"{folder}/{rejected}").count() if rejected else 0
+        report.append((job, read_line_table(spark, lines).count(), skipped, records, total))
+    return spark.createDataFrame(report, "job string, lines_in bigint, rejected bigint, records bigint, total double")
+
+
+# --------------------------------------------------------- sparse documents
+
+
+def _matrix_once(spark: SparkSession, matrix_path: str, out: str) -> DataFrame:
+    return _parse_once(parsers.parse_sparse_matrix(read_line_table(spark, matrix_path)), out, "matrix")
+
+
+def related_documents_job(spark: SparkSession, matrix_path: str, out: str, k: int = 10) -> DataFrame:
+    """The ``k`` most similar documents of each one in a sparse matrix; writes ``<out>/rejected``."""
+    return related_documents(_matrix_once(spark, matrix_path, out), k)
+
+
+def document_clusters_job(spark: SparkSession, matrix_path: str, out: str, k: int = 20) -> DataFrame:
+    """Documents of a sparse matrix in ``k`` clusters: (doc_id, cluster, distance).
+
+    Writes ``<out>/rejected`` and, as ``cluster idx:weight ...`` lines, the centres to ``<out>/centres``.
+    """
+    found, centres = cluster_documents(_matrix_once(spark, matrix_path, out), k)
+    lines = centres.select(matrix_line(F.col("cluster").cast("string"), F.col("features")).alias("line"))
+    sink.write_lines(lines, f"{out}/centres", line_sep="\r\n")
+    return found
+
+
+def recommender_holdout_job(spark: SparkSession, ratings_path: str, out: str, hits: int = 10) -> DataFrame:
+    """Hide each user's latest item, recommend from the other ratings, and find the item's place.
+
+    Returns (user_id, item_id, pos, hit) of users with two items or more; writes ``<out>/rejected``.
+    """
+    ratings = read_ratings(spark, ratings_path, out)
+    hidden = _typed(recommend.latest_items(ratings), "hidden")
+    left = _typed(ratings.join(hidden, ["user_id", "item_id"], "left_anti"), "left")
+    cooccurrence = _typed(recommend.item_cooccurrence(left), "cooccurrence")
+    scores = _typed(recommend.item_scores(left, cooccurrence), "scores")
+    return recommend.places(scores, left, hidden).select("user_id", "item_id", "pos", (F.coalesce("pos", F.lit(hits + 1)) <= hits).alias("hit"))

@@ -69,7 +69,7 @@ def parse_friend_lists(lines: DataFrame) -> DataFrame:
     parsed = F.transform(
         entries,
         lambda e: F.struct(
-            F.regexp_extract(e, r"^(.*):[^:]*$", 1).alias("candidate"),
+            F.regexp_extract(e, r"^([\s\S]*):[^:]*\z", 1).alias("candidate"),
             to_long(F.substring_index(e, ":", -1)).alias("mutual"),
             (F.instr(e, ":") > 0).alias("ok"),
         ),
@@ -112,7 +112,7 @@ def parse_doc_vectors(lines: DataFrame) -> DataFrame:
     parsed = F.transform(
         entries,
         lambda e: F.struct(
-            F.regexp_extract(e, r"^(.*):[^:]*$", 1).alias("term"),
+            F.regexp_extract(e, r"^([\s\S]*):[^:]*\z", 1).alias("term"),
             to_decimal(F.regexp_replace(F.substring_index(e, ":", -1), ",", "")).alias("weight"),
             (F.instr(e, ":") > 0).alias("ok"),
         ),
