@@ -6,27 +6,28 @@ when both have at least ``near_words`` words and one word inserted, deleted or
 replaced turns one into the other. Lines of fewer than ``min_words`` words are
 not compared: they go if the longer lines next to them, before and after, went.
 
-A long line is also cut into pieces of at least ``near_words`` words, which are
-compared in the same way, with each other and with lines. So a copied line may
+A long line is cut into pieces of at least ``near_words`` words, which are
+compared in its place, with each other and with lines. So a copied line may
 differ in more words the longer it is, and a copied passage need not fill its
-line. Pieces end where a sentence ends, or in long sentences after words chosen
-by their hash; both depend on the text nearby only, so copies are cut alike.
+line. Pieces end where a sentence ends, or in long sentences after a long word;
+both depend on the text nearby only, so copies are cut alike.
 
-One-word edits are found by their deletion neighbourhood: each line gives one
-hashed key for the whole and one for every way to leave out a word; lines that
-are one edit apart share a key. Of two such lines, either the first or the
-second half is the same in both, so lines that share no half with any other
+One-word edits are found by their deletion neighbourhood: each piece gives one
+hashed key for the whole and one for every way to leave out a word; pieces that
+are one edit apart share a key. Of two such pieces, either the first or the
+second half is the same in both, so pieces that share no half with any other
 are left out before the keys are made. Matches are verified on the words.
 
 Null and empty texts have no lines to remove. Of documents with equal
 ``doc_id`` and text, all lose the same lines. A document that loses all lines
-of ``min_words`` or more is dropped; those without any to begin with stay. Input columns
-stay, but for those named like a result, which are replaced.
+of ``min_words`` or more is dropped; those without any to begin with stay, and so do
+documents without ``doc_id``, which lose nothing. Input columns stay, but for one
+named ``n_removed``, which is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.llm.spread import spread_join
@@ -34,9 +35,9 @@ from quern.workspace import new_job_folder, stage
 
 MIN_WORDS = 3
 NEAR_WORDS = 10
-#: Pieces of more words than this are cut within the sentence, after one word in ``CUT_ONE_IN`` on average.
-LONG_PIECE, CUT_ONE_IN = 20, 4
-SENTENCE_END = r"""[.!?]["')\]]*\s+(?=\S)"""
+#: A piece ends with a sentence that ends up to so many words beyond the least; otherwise after a word of seven
+#: characters or more, or after ``MOST_MORE`` words beyond the least.
+SENTENCE_MORE, MOST_MORE = 10, 30
 
 
 def _words(line: Column) -> Column:
@@ -45,28 +46,12 @@ def _words(line: Column) -> Column:
 
 def _pieces(line: Column, near_words: int) -> Column:
     """The pieces of a line, which together are the line; each has ``near_words`` words at least, unless it is the only one."""
-    # Line breaks, which a line has none of, mark where a piece may end.
-    enough = rf"(?:\S++\s++){{{near_words - 1}}}\S"
-    piece = F.lit(rf"\s*+{enough}[^\n]*+\n(?={enough})|[\s\S]+")
-
-    def cut(marked: Column) -> Column:
-        return F.transform(F.regexp_extract_all(marked, piece, F.lit(0)), lambda x: F.translate(x, "\n", ""))
-
-    def mark(word: Column) -> Column:
-        chosen = F.pmod(F.xxhash64(F.btrim(F.lower(word))), F.lit(CUT_ONE_IN)) == 0
-        return F.when(chosen, F.concat(word, F.lit("\n"))).otherwise(word)
-
-    def shorten(x: Column) -> Column:
-        words = F.split(x, r"(?<=\s)(?=\S)")
-        return F.when(F.size(words) > LONG_PIECE, cut(F.array_join(F.transform(words, mark), ""))).otherwise(F.array(x))
-
-    return F.flatten(F.transform(cut(F.regexp_replace(line, SENTENCE_END, "$0\n")), shorten))
-
-
-def _parts(line: Column, near_words: int) -> Column:
-    """The whole line, then its pieces if there are several."""
-    several = F.transform(F.array(_pieces(line, near_words)), lambda p: F.when(F.size(p) > 1, p).otherwise(F.array().cast("array<string>")))[0]
-    return F.concat(F.array(line), several)
+    ends = r"""[.!?]["')\]]{0,2}"""
+    first = rf"\s*+(?:\S++\s++){{{near_words - 1}}}"
+    enough = rf"\s++(?=(?:\S++\s++){{{near_words - 1}}}\S)"
+    sentence = rf"(?:\S++(?<!{ends})\s++){{0,{SENTENCE_MORE}}}+\S++(?<={ends})(?:{enough}|[\s\S]*+)"
+    long_word = rf"(?:\S{{1,6}}+\s++){{0,{MOST_MORE}}}+\S++{enough}"
+    return F.regexp_extract_all(line, F.lit(rf"{first}(?:{sentence}|{long_word})|[\s\S]++"), F.lit(0))
 
 
 def _halves(w: Column) -> Column:
@@ -76,84 +61,75 @@ def _halves(w: Column) -> Column:
         return [F.xxhash64(F.slice(w, 1, h), h, F.lit(0)), F.xxhash64(F.slice(w, F.size(w) - h + 1, h), h, F.lit(1))]
 
     long, short = F.floor(F.size(w) / 2).cast("int"), F.floor((F.size(w) - 1) / 2).cast("int")
-    return F.array_distinct(F.array(*keys(long), *keys(short)))
+    return F.when(long == short, F.array(*keys(long))).otherwise(F.array(*keys(long), *keys(short)))
 
 
-def _lines(docs: DataFrame, near_words: int) -> DataFrame:
-    """``line`` (hash of the words), ``n`` words, ``at`` (document, place and part) and ``halves`` of every line with words and its pieces."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "text")).where(F.col("text").rlike(r"\S"))
-    every = lines.select("doc_id", "pos", F.posexplode(_parts(F.col("text"), near_words)).alias("part", "text"))
-    bound = F.transform(F.array(_words(F.col("text"))), lambda w: F.struct(
-        F.xxhash64(w).alias("line"), F.size(w).alias("n"), F.when(F.size(w) >= near_words, _halves(w)).alias("halves")
-    ))[0]
-    return every.select(F.struct("doc_id", "pos", "part").alias("at"), bound.alias("_b")).select("at", "_b.*")
+def _lines(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
+    """``line`` (hash of the words), ``at`` (document, place and piece) and, for long ones, ``halves`` of every piece that is compared."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    every = lines.select("doc_id", "pos", F.posexplode(_pieces(F.col("text"), near_words)).alias("part", "text"))
+    # One transform for all keys, so that words are cut once.
+    keys = F.transform(F.array(_words(F.col("text"))), lambda w: F.when(F.size(w) >= min_words, F.struct(
+        F.xxhash64(w).alias("line"), F.when(F.size(w) >= near_words, _halves(w)).alias("halves")
+    )))[0]
+    found = every.select(F.struct("doc_id", "pos", "part").alias("at"), keys.alias("k"))
+    return found.where("k is not null").select("at", "k.*")
 
 
 def _candidates(docs: DataFrame, firsts: DataFrame, near_words: int) -> DataFrame:
-    """``line, at, w``: the distinct lines that share a half with another one, with their words."""
+    """``line, at, w``: the distinct pieces that share a half with another one, with their words."""
     halves = firsts.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("half")
-    # Places are added afterwards, to move less data for the many lines that share nothing.
+    # Places are added afterwards, to move less data for the many pieces that share nothing.
     found = firsts.select("line", "at").join(spread_join(halves, shared, ["half"]).select("line").distinct(), "line")
     by_line = found.groupBy("at.doc_id", "at.pos").agg(F.collect_list(F.struct("at.part", "line")).alias("parts"))
     by_doc = by_line.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "parts")).alias("wanted"))
     lines = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("x"))
-    texts = lines.select("doc_id", "x.*", F.get("lines", F.col("x.pos")).alias("text"))
-    cut = F.when(F.exists("parts", lambda p: p["part"] > 0), _parts(F.col("text"), near_words)).otherwise(F.array("text"))
-    # Cut once for all parts of a line.
-    chosen = F.transform(F.array(cut), lambda every: F.transform("parts", lambda p: F.struct(p["line"].alias("line"), p["part"].alias("part"), F.get(every, p["part"]).alias("text"))))[0]
-    parts = texts.select("doc_id", "pos", F.explode(chosen).alias("p"))
-    words = parts.select("p.line", F.struct("doc_id", "pos", "p.part").alias("at"), _words(F.col("p.text")).alias("w"))
+    cut = lines.select("doc_id", "x.*", _pieces(F.get("lines", F.col("x.pos")), near_words).alias("pieces"))
+    pieces = cut.select("doc_id", "pos", "pieces", F.explode("parts").alias("p"))
+    words = pieces.select("p.line", F.struct("doc_id", "pos", "p.part").alias("at"), _words(F.get("pieces", F.col("p.part"))).alias("w"))
     return words.where(F.xxhash64("w") == F.col("line"))  # documents may share a doc_id
 
 
-def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """``line, at, i, size, key``: each line without its word ``i``, and whole with ``i`` -1; equal remainders have equal keys."""
-    words = lines.select("line", "at", F.size("w").alias("n"), F.posexplode("w").alias("i", "word")).select(
-        "line", "at", "n", "i", F.xxhash64("i", "word").alias("own"), F.xxhash64(F.col("i") - 1, "word").alias("moved")
-    )
-    # Words before i keep their places and those after it move up by one.
-    by = Window.partitionBy("line").orderBy("i")
-    before = F.coalesce(F.bit_xor("own").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    upto = F.bit_xor("moved").over(by.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    every = F.bit_xor("moved").over(Window.partitionBy("line"))
-    without = words.select("line", "at", "i", (F.col("n") - 1).alias("size"), before.bitwiseXOR(upto).bitwiseXOR(every).alias("key"))
-    whole = words.groupBy("line").agg(F.first("at").alias("at"), F.lit(-1).alias("i"), F.first("n").alias("size"), F.bit_xor("own").alias("key"))
-    return without.unionByName(whole)
+def _without(w: Column, i: Column) -> Column:
+    return F.concat(F.slice(w, 1, i), F.slice(w, i + 2, F.size(w)))
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame, near_words: int, folder: str) -> DataFrame:
-    """``line``: the distinct lines that are one word away from an earlier one."""
+    """``line``: the distinct pieces that are one word away from an earlier one."""
     lines = stage(_candidates(docs, firsts, near_words), f"{folder}/candidates")
-    keys = stage(_neighbourhood(lines), f"{folder}/neighbourhood")
+    # Pieces are short, so each variant is hashed by itself.
+    variants = F.transform(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.xxhash64(_without(F.col("w"), i)))
+    shorter = lines.select("line", "at", F.posexplode(variants).alias("i", "key"))
     earliest = F.min(F.struct("at", "line", "i"))
+
     # One word replaced: the same remainder, left by the same place.
-    replaced = keys.where("i >= 0").groupBy("size", "key", "i").agg(earliest.alias("other"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
-    # One word more: the remainder of one line is the whole of the other.
-    longer = keys.groupBy("size", "key", (F.col("i") < 0).alias("whole")).agg(earliest.alias("other"))
-    sides = longer.groupBy("size", "key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
-    other_side = longer.join(sides, ["size", "key"]).withColumn("whole", ~F.col("whole"))
-    pairs = spread_join(keys, replaced, ["size", "key", "i"]).select("line", "at", "i", "other").unionByName(
-        spread_join(keys.withColumn("whole", F.col("i") < 0), other_side, ["size", "key", "whole"]).select("line", "at", "i", "other")
-    ).where(F.col("other.at") < F.col("at"))
+    replaced = shorter.groupBy("key", "i").agg(earliest.alias("other"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
+    pairs = spread_join(shorter, replaced, ["key", "i"]).where("other.at < at").select("line", "i", "other.line", "other.i")
+    # One word more: the remainder of one piece is the whole of another.
+    whole = lines.select(F.xxhash64("w").alias("key"), F.struct("at", "line", F.lit(-1).alias("i")).alias("short"))
+    inserted = stage(shorter.groupBy("key").agg(earliest.alias("long")).join(whole, "key"), f"{folder}/inserted")
+    longer = spread_join(shorter, inserted.select("key", "short"), ["key"]).where("short.at < at").select("line", "i", "short.line", "short.i")
+    later = inserted.where("long.at < short.at").select("short.line", "short.i", "long.line", "long.i")
+    every = pairs.toDF("line", "i", "other", "j").unionByName(longer.toDF("line", "i", "other", "j")).unionByName(later.toDF("line", "i", "other", "j"))
 
     def rest(w: str, i: str) -> Column:
-        return F.filter(w, lambda _, k: k != F.col(i))
+        return F.when(F.col(i) < 0, F.col(w)).otherwise(_without(F.col(w), F.col(i)))
 
-    pairs = pairs.select("line", "i", F.col("other.line").alias("other"), F.col("other.i").alias("j"))
-    checked = pairs.join(lines.select("line", "w"), "line").join(lines.select(F.col("line").alias("other"), F.col("w").alias("v")), "other")
+    checked = every.join(lines.select("line", "w"), "line").join(lines.select(F.col("line").alias("other"), F.col("w").alias("v")), "other")
     return checked.where(rest("w", "i") == rest("v", "j")).select("line").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
     """``doc_id, removed``: what to remove from each document that has any such lines.
 
-    ``removed`` maps the places of lines, from 0, to the parts that go: 0 for the whole line, from 1 its pieces.
+    ``removed`` maps the places of lines to the places of their pieces that go, all from 0.
     """
     folder = new_job_folder(docs.sparkSession, "line-dedup")
-    lines = stage(_lines(docs, near_words).where(F.col("n") >= min_words), f"{folder}/lines")
-    groups = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("c"), F.first("n").alias("n"), F.first("halves").alias("halves"))
-    near = stage(_near_repeats(docs, groups.where(F.col("n") >= near_words).select("line", F.col("first").alias("at"), "halves"), near_words, folder), f"{folder}/near")
+    lines = stage(_lines(docs, min_words, near_words), f"{folder}/lines")
+    groups = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("c"), F.any_value("halves").alias("halves"))
+    firsts = groups.where("halves is not null").select("line", F.col("first").alias("at"), "halves")
+    near = stage(_near_repeats(docs, firsts, near_words, folder), f"{folder}/near")
     again = groups.where("c > 1").select("line", "first").join(near, "line", "left_anti")
     gone = again.unionByName(near.withColumn("first", F.lit(None).cast(again.schema["first"].dataType)))
     removed = spread_join(lines.select("line", "at"), gone, ["line"]).where(~F.col("at").eqNullSafe(F.col("first")))
@@ -171,23 +147,24 @@ def _without_stranded(lines: Column, min_words: int) -> Column:
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
     """The documents with their remaining lines as ``text``, and ``n_removed``, the lines that went or lost pieces."""
-    removed = repeated_lines(docs, min_words, near_words).withColumnRenamed("doc_id", "_id")
-    kept = [c for c in docs.columns if c not in ("n_removed", "removed")]
+    removed = repeated_lines(docs.select("doc_id", "text"), min_words, near_words)
+    kept = [c for c in docs.columns if c != "n_removed"]
+    packed = docs.select("doc_id", F.struct(*kept).alias("doc"))  # keeps names of input columns apart
 
     def rest(line: Column, parts: Column) -> Column:
         """What stays of a line; null if nothing does."""
-        pieces = F.filter(_pieces(line, near_words), lambda _, k: ~F.array_contains(parts, k + 1))
-        return F.when(parts.isNull(), line).when(~F.array_contains(parts, 0), F.nullif(F.rtrim(F.array_join(pieces, "")), F.lit("")))
+        pieces = F.filter(_pieces(line, near_words), lambda _, k: ~F.array_contains(parts, k))
+        return F.when(parts.isNull(), line).otherwise(F.nullif(F.rtrim(F.array_join(pieces, "")), F.lit("")))
 
     def changed(before: Column, after: Column) -> Column:
         return before.rlike(r"\S") & ~before.eqNullSafe(after)
 
-    lines = F.split("text", "\n")
-    joined = docs.select(*kept).join(removed, F.col("doc_id") == F.col("_id"), "left")
-    cut = joined.withColumn("_rest", F.when(F.col("removed").isNotNull(), F.transform(lines, lambda line, i: rest(line, F.try_element_at("removed", i)))))
-    cut = cut.withColumn("_rest", F.when(F.col("removed").isNotNull(), _without_stranded(F.col("_rest"), min_words)))
-    n_removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size(F.filter(F.zip_with(lines, "_rest", changed), lambda x: x)))
+    lines, any_gone = F.split("doc.text", "\n"), F.col("removed").isNotNull()
+    joined = packed.join(removed, "doc_id", "left")
+    cut = joined.withColumn("rest", F.when(any_gone, F.transform(lines, lambda line, i: rest(line, F.try_element_at("removed", i)))))
+    cut = cut.withColumn("rest", F.when(any_gone, _without_stranded(F.col("rest"), min_words)))
+    n_removed = F.when(any_gone, F.size(F.filter(F.zip_with(lines, "rest", changed), lambda x: x))).otherwise(0)
     # array_join leaves out nulls.
-    return cut.withColumn("n_removed", n_removed).withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join("_rest", "\n"))).select(
-        *kept, "n_removed"
-    ).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    text = F.when(any_gone, F.array_join("rest", "\n")).otherwise(F.col("doc.text"))
+    left = cut.select("doc", n_removed.alias("n_removed"), text.alias("text")).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.select(*(F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in kept), "n_removed")
