@@ -14,8 +14,8 @@ both depend on the text nearby only, so copies are cut alike.
 
 One-word edits are found by their deletion neighbourhood: each piece gives one
 hashed key for the whole and one for every way to leave out a word; pieces that
-are one edit apart share a key. Of two such pieces, either the first or the
-second half is the same in both, so pieces that share no half with any other
+are one edit apart share a key. Of two such pieces, either the first
+words or the last ones are the same in both, so pieces that share neither end with any other
 are left out before the keys are made. Matches are verified on the words.
 
 Null and empty texts have no lines to remove. Of documents with equal
@@ -54,34 +54,39 @@ def _pieces(line: Column, near_words: int) -> Column:
     return F.regexp_extract_all(line, F.lit(rf"{first}(?:{sentence}|{long_word})|[\s\S]++"), F.lit(0))
 
 
-def _halves(w: Column) -> Column:
-    """Keys of the first and last halves, as cut for a partner of as many words or one word fewer."""
+def _ends(w: Column, near_words: int) -> Column:
+    """Keys of the first and the last words, as many as two pieces one edit apart have in common at one end at least.
+
+    The number of words doubles with the length of the piece; the shortest
+    pieces of a length also have the keys of the next shorter ones.
+    """
 
     def keys(h: Column) -> list[Column]:
         return [F.xxhash64(F.slice(w, 1, h), h, F.lit(0)), F.xxhash64(F.slice(w, F.size(w) - h + 1, h), h, F.lit(1))]
 
-    long, short = F.floor(F.size(w) / 2).cast("int"), F.floor((F.size(w) - 1) / 2).cast("int")
-    return F.when(long == short, F.array(*keys(long))).otherwise(F.array(*keys(long), *keys(short)))
+    doublings = F.length(F.bin(F.floor(F.size(w) / near_words))) - 1
+    length = F.call_function("shiftleft", F.lit(near_words // 2), doublings)
+    least = (doublings > 0) & (F.size(w) == F.call_function("shiftleft", F.lit(near_words), doublings))
+    return F.when(least, F.array(*keys(length), *keys(F.floor(length / 2).cast("int")))).otherwise(F.array(*keys(length)))
 
 
 def _lines(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
-    """``line`` (hash of the words), ``at`` (document, place and piece) and, for long ones, ``halves`` of every piece that is compared."""
+    """``line`` (hash of the words), ``at`` (document, place and piece) and, for long ones, ``ends`` of every piece that is compared."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
     every = lines.select("doc_id", "pos", F.posexplode(_pieces(F.col("text"), near_words)).alias("part", "text"))
     # One transform for all keys, so that words are cut once.
     keys = F.transform(F.array(_words(F.col("text"))), lambda w: F.when(F.size(w) >= min_words, F.struct(
-        F.xxhash64(w).alias("line"), F.when(F.size(w) >= near_words, _halves(w)).alias("halves")
+        F.xxhash64(w).alias("line"), F.when(F.size(w) >= near_words, _ends(w, near_words)).alias("ends")
     )))[0]
     found = every.select(F.struct("doc_id", "pos", "part").alias("at"), keys.alias("k"))
     return found.where("k is not null").select("at", "k.*")
 
 
-def _candidates(docs: DataFrame, firsts: DataFrame, near_words: int) -> DataFrame:
-    """``line, at, w``: the distinct pieces that share a half with another one, with their words."""
-    halves = firsts.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("half")
-    # Places are added afterwards, to move less data for the many pieces that share nothing.
-    found = firsts.select("line", "at").join(spread_join(halves, shared, ["half"]).select("line").distinct(), "line")
+def _candidates(docs: DataFrame, pieces: DataFrame, near_words: int) -> DataFrame:
+    """``line, at, w``: the distinct pieces that share an end with another one, with their first place and their words."""
+    ends = pieces.select("line", "at", F.explode("ends").alias("end"))
+    several = ends.groupBy("end").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("end")
+    found = spread_join(ends, several, ["end"]).groupBy("line").agg(F.min("at").alias("at"))
     by_line = found.groupBy("at.doc_id", "at.pos").agg(F.collect_list(F.struct("at.part", "line")).alias("parts"))
     by_doc = by_line.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "parts")).alias("wanted"))
     lines = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("x"))
@@ -95,9 +100,9 @@ def _without(w: Column, i: Column) -> Column:
     return F.concat(F.slice(w, 1, i), F.slice(w, i + 2, F.size(w)))
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame, near_words: int, folder: str) -> DataFrame:
+def _near_repeats(docs: DataFrame, pieces: DataFrame, near_words: int, folder: str) -> DataFrame:
     """``line``: the distinct pieces that are one word away from an earlier one."""
-    lines = stage(_candidates(docs, firsts, near_words), f"{folder}/candidates")
+    lines = stage(_candidates(docs, pieces, near_words), f"{folder}/candidates")
     # Pieces are short, so each variant is hashed by itself.
     variants = F.transform(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.xxhash64(_without(F.col("w"), i)))
     shorter = lines.select("line", "at", F.posexplode(variants).alias("i", "key"))
@@ -127,9 +132,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
     """
     folder = new_job_folder(docs.sparkSession, "line-dedup")
     lines = stage(_lines(docs, min_words, near_words), f"{folder}/lines")
-    groups = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("c"), F.any_value("halves").alias("halves"))
-    firsts = groups.where("halves is not null").select("line", F.col("first").alias("at"), "halves")
-    near = stage(_near_repeats(docs, firsts, near_words, folder), f"{folder}/near")
+    near = stage(_near_repeats(docs, lines.where("ends is not null"), near_words, folder), f"{folder}/near")
+    groups = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("c"))
     again = groups.where("c > 1").select("line", "first").join(near, "line", "left_anti")
     gone = again.unionByName(near.withColumn("first", F.lit(None).cast(again.schema["first"].dataType)))
     removed = spread_join(lines.select("line", "at"), gone, ["line"]).where(~F.col("at").eqNullSafe(F.col("first")))

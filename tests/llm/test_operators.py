@@ -130,6 +130,30 @@ def test_lines_go_when_one_word_away_from_an_earlier_one(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def within_one_word(a: list[str], b: list[str]) -> bool:
+    short, long = sorted((a, b), key=len)
+    k = next((k for k, w in enumerate(short) if w != long[k]), len(short))
+    return short[k:] == long[k + 1 :] if len(long) > len(short) else short[k + 1 :] == long[k + 1 :]
+
+
+def test_lines_that_go_equal_brute_force(spark):
+    pick, lines = random.Random(9), []
+    for _ in range(150):
+        line = list(pick.choice(lines)) if lines and pick.random() < 0.7 else [pick.choice(WORDS) for _ in range(pick.choice([3, 9, 10, 11, 15, 18, 19]))]
+        for _ in range(pick.randrange(3)):
+            at = pick.randrange(len(line))
+            line[at : at + pick.randrange(2)] = [pick.choice(WORDS)] * pick.randrange(2)
+        lines.append(line if 3 <= len(line) < 20 else WORDS[:5])
+    gone = {k for k, a in enumerate(lines) if any(a == b or min(len(a), len(b)) >= 10 and abs(len(a) - len(b)) < 2 and within_one_word(a, b) for b in lines[:k])}
+    # Columns named like those that the operator works with stay.
+    table = spark.createDataFrame([(k, " ".join(x), k, "r", "t") for k, x in enumerate(lines)] + [(None, "a b c d", 0, "r", "t")] * 2, "doc_id int, text string, _id int, removed string, rest string")
+    found = line_dedup.remove_repeated_lines(table.repartition(3))
+    assert found.columns == [*table.columns, "n_removed"]
+    rows = found.collect()
+    assert {r["doc_id"] for r in rows} == set(range(150)) - gone | {None} and len(rows) == 150 - len(gone) + 2
+    assert all((r["_id"], r["removed"], r["rest"]) == (r["doc_id"] or 0, "r", "t") for r in rows)
+
+
 def test_pieces_of_long_lines_go_when_they_repeat(spark):
     sentences = [sentence(k, 14).capitalize() + "." for k in range(20, 28)]
     changed = [s.replace(s.split()[5], "new", 1) if k % 3 == 0 else s for k, s in enumerate(sentences)]
