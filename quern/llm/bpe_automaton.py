@@ -41,8 +41,8 @@ from quern.llm.columns import joined, packed, slices
 SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 #: Words, and chunks of text, kept by a worker; beyond it the memory starts afresh, which changes speed only.
-KEPT_WORDS = 700_000
-KEPT_CHUNKS = 300_000
+KEPT_WORDS = 400_000
+KEPT_CHUNKS = 200_000
 LAST_LATIN = "\u024f"
 NO_LABEL = -2  # the start of a word; no merge removes arcs there
 NEVER = 1 << 60
