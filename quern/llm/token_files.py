@@ -61,8 +61,9 @@ class ChunkTokenizer:
         """A plain word in lower case and the stop or comma after it, which are tokens of their own; else the chunk."""
         if chunk.isalpha() and max(chunk) <= LAST_LATIN:
             return (chunk.lower(),)
-        if chunk[-1] in ".," and chunk[:-1].isalpha() and max(chunk) <= LAST_LATIN:
-            return chunk[:-1].lower(), chunk[-1]
+        # The small form of a letter may end in a mark, which would join the stop.
+        if chunk[-1] in ".," and chunk[:-1].isalpha() and max(chunk) <= LAST_LATIN and (word := chunk[:-1].lower()).isalpha():
+            return word, chunk[-1]
         return (chunk,)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

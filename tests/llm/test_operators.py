@@ -24,6 +24,7 @@ def sentence(start: int, n: int) -> str:
 TEXTS = [
     None, "", "  \n ", "One", "One", sentence(1, 60), sentence(1, 60), sentence(1, 60) + " more", sentence(2, 400),
     "Ünïcode 漢字 x\x1cy <|endoftext|> don't I'VE ΣΑΣ 12½", "a" * 3000, sentence(3, 12) + "\n" + sentence(4, 12) + "\n" + sentence(3, 12),
+    "BELEDİYESİ, İSTANBUL. İ, Işık. ŞİŞLİ",
 ]
 
 
