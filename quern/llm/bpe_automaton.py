@@ -35,7 +35,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quern.llm.columns import joined, packed, slices
+from quern.llm.columns import joined, packed, release_unused, slices
 
 #: White space of Unicode; ``str.split`` also cuts at the four separators U+001C to U+001F.
 SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -232,12 +232,14 @@ class BpeCodec:
             encoder = text_encoder(spec.value)
             for column in texts:
                 yield joined([pa.array(map(encoder.ids, x.to_pylist()), pa.binary()) for x in slices(column)], pa.binary())
+                release_unused()
 
         @F.arrow_udf("string")
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
             names = label_names(spec.value)
             for column in ids:
                 yield joined([decode_ids(x, names) for x in slices(column)], pa.string())
+                release_unused()
 
         self._encode, self._decode = encode, decode
 

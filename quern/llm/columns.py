@@ -30,3 +30,8 @@ def packed(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     data = column.buffers()[2] if len(column) else None
     numbers = np.frombuffer(data, dtype, size // width, int(offsets[0])) if size else np.empty(0, dtype)
     return numbers, ((offsets - offsets[0]) // width).astype(np.int64)
+
+
+def release_unused() -> None:
+    """Give memory of finished columns back, as several workers share a machine's."""
+    pa.default_memory_pool().release_unused()
