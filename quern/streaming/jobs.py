@@ -3,26 +3,25 @@
 Each ``start_*`` function takes a streaming line table (``line_id``, ``file``,
 ``line`` and, for timed tables, ``arrived_at``), starts one or more streaming
 queries with their own checkpoint folders, and returns them. Results are
-kept under an output folder as append-only change logs (or, for the small
-top-readings table, as versioned snapshots), written per micro-batch under
-the batch id so a replayed batch overwrites its own output: a stopped run
-restarted on the same checkpoint neither loses nor double-counts lines.
+kept under an output folder as change logs (or, for the small top-readings
+table, as versioned snapshots), written per micro-batch under the batch id so
+a replayed batch overwrites its own output: a stopped run restarted on the
+same checkpoint neither loses nor double-counts lines.
 Each ``current_*`` function reads the latest result back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quern.operators.ranking import top_k_per_group, year_bucket
+from quern.operators.recommend import user_item_counts
+from quern.operators.skew import salted_join
 from quern.operators.text import segment_terms, split_words
 from quern.sources import parsers
+from quern.streaming.changes import ChangeLog
 from quern.workspace import list_folders, path_exists
 
 LINE_SCHEMA = "line_id bigint, file string, line string"
@@ -43,17 +42,13 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update", once: boo
     return writer.start()
 
 
-def _batch_writer(folder: str):
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
-
-    return save
+def _largest(key: str, value: str):
+    """Merge rows of a count that only grows: the latest is the largest."""
+    return lambda t: t.groupBy(key).agg(F.max(value).alias(value))
 
 
-def _read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not list_folders(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+def _summed(keys: list[str], value: str):
+    return lambda t: t.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def _quarantine(parsed: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
@@ -68,21 +63,32 @@ def _quarantine(parsed: DataFrame, out: str, checkpoint: str, once: bool) -> Str
 # ---------------------------------------------------------------- word count
 
 
+def _word_counts(out: str) -> ChangeLog:
+    return ChangeLog(f"{out}/counts", "word string, n bigint", _largest("word", "n"))
+
+
 def start_word_count(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
     """Token counts kept in the streaming state store; changed counts go to ``<out>/counts``."""
     counts = split_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [_start(counts, _batch_writer(f"{out}/counts"), f"{checkpoint}/counts", once=once)]
+    return [_start(counts, _word_counts(out).save, f"{checkpoint}/counts", once=once)]
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every token: (word, n). Counts only grow, so the latest is the largest."""
-    log = _read_log(spark, f"{out}/counts", "word string, n bigint")
-    return log.groupBy("word").agg(F.max("n").alias("n"))
+    """The latest count of every token: (word, n)."""
+    return _word_counts(out).table(spark)
 
 
 # ------------------------------------------------------ document frequency
 
 
+def _document_frequencies(out: str) -> ChangeLog:
+    return ChangeLog(f"{out}/df", "term string, df bigint", _largest("term", "df"))
+
+
+def _corpus_sizes(out: str) -> ChangeLog:
+    return ChangeLog(f"{out}/n", "n bigint", lambda t: t.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n")))
+
+
 def start_document_frequency(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
     """Document frequency per term and the corpus size N, kept current.
 
@@ -94,21 +100,19 @@ def start_document_frequency(lines: DataFrame, out: str, checkpoint: str, once:
     df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n = docs.groupBy().agg(F.count(F.lit(1)).alias("n"))
     return [
-        _start(df, _batch_writer(f"{out}/df"), f"{checkpoint}/df", once=once),
-        _start(n, _batch_writer(f"{out}/n"), f"{checkpoint}/n", once=once),
+        _start(df, _document_frequencies(out).save, f"{checkpoint}/df", once=once),
+        _start(n, _corpus_sizes(out).save, f"{checkpoint}/n", once=once),
     ]
 
 
 def current_document_frequency(spark: SparkSession, out: str) -> DataFrame:
     """The latest document frequency of every term: (term, df)."""
-    log = _read_log(spark, f"{out}/df", "term string, df bigint")
-    return log.groupBy("term").agg(F.max("df").alias("df"))
+    return _document_frequencies(out).table(spark)
 
 
 def current_corpus_size(spark: SparkSession, out: str) -> DataFrame:
     """The latest N: one row ``n``."""
-    log = _read_log(spark, f"{out}/n", "n bigint")
-    return log.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"))
+    return _corpus_sizes(out).table(spark)
 
 
 # ------------------------------------------------------ monthly top readings
@@ -145,7 +149,7 @@ def start_monthly_top_readings(lines: DataFrame, out: str, checkpoint: str, k: i
         if previous is not None:
             fresh = fresh.unionByName(spark.read.parquet(previous).select("year", "month", "value"))
         merged = top_k_per_group(fresh, ["year", "month"], [F.col("value").desc()], k)
-        merged.select("year", "month", F.col("pos").cast("int"), "value").coalesce(1).write.mode(
+        merged.select("year", "month", F.col("pos").cast("int"), "value").repartition(1).write.mode(
             "overwrite"
         ).parquet(f"{top_folder}/version={batch_id:012d}")
 
@@ -164,67 +168,56 @@ def current_monthly_top_readings(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------- co-occurrence
 
 
-def start_item_cooccurrence(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
+def _user_counts(out: str) -> ChangeLog:
+    return ChangeLog(f"{out}/user_counts", "user_id bigint, item_id bigint, c bigint", _summed(["user_id", "item_id"], "c"))
+
+
+def _pair_counts(out: str) -> ChangeLog:
+    """Counts of pairs with ``item_a <= item_b``; the other half mirrors them."""
+    return ChangeLog(f"{out}/pairs", "item_a bigint, item_b bigint, n bigint", _summed(["item_a", "item_b"], "n"))
+
+
+def start_item_cooccurrence(
+    lines: DataFrame, out: str, checkpoint: str, once: bool = True, rows_per_task: int | None = None
+) -> list[StreamingQuery]:
     """Item co-occurrence counts kept current as ratings arrive.
 
-    Per user, the state holds the counts of the items rated so far. New
-    ratings Δ against prior counts c add ``Δi·(c+Δ)j + ci·Δj`` to n(i, j),
-    which sums to ``(c+Δ)i(c+Δ)j − ci·cj``. The increments of each batch are
-    combined per pair before they are written to ``<out>/increments``.
-    Rejected lines stream to ``<out>/rejected``.
+    ``<out>/user_counts`` holds how often each user rated each item. New
+    ratings d of a micro-batch, on counts c before and a after it, add
+    ``a_i a_j - c_i c_j`` to the count of items i and j. The batch's ratings
+    are joined with their users' counts for this, users with many ratings
+    spread over tasks (``rows_per_task`` as in ``salted_join``). The sums go to
+    ``<out>/pairs``, rejected lines to ``<out>/rejected``.
     """
     parsed = parsers.parse_ratings(lines)
-    ratings = parsers.accepted(parsed).select("user_id", "item_id")
-
-    def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        prior: dict[int, int] = {}
-        if state.exists:
-            items, counts = state.get
-            prior = dict(zip(items, counts))
-        delta: dict[int, int] = {}
-        for frame in frames:
-            for item, c in frame["item_id"].value_counts().items():
-                delta[int(item)] = delta.get(int(item), 0) + int(c)
-        after = dict(prior)
-        for item, c in delta.items():
-            after[item] = after.get(item, 0) + c
-        a_items, b_items, amounts = [], [], []
-        for i, di in delta.items():
-            for j, cj in after.items():
-                a_items.append(i)
-                b_items.append(j)
-                amounts.append(di * cj)
-        for j, dj in delta.items():
-            for i, ci in prior.items():
-                a_items.append(i)
-                b_items.append(j)
-                amounts.append(ci * dj)
-        state.update((list(after.keys()), list(after.values())))
-        yield pd.DataFrame({"item_a": a_items, "item_b": b_items, "dn": amounts}, dtype="int64")
-
-    increments = ratings.groupBy("user_id").applyInPandasWithState(
-        update,
-        outputStructType="item_a long, item_b long, dn long",
-        stateStructType="items array<long>, counts array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    users, pairs = _user_counts(out), _pair_counts(out)
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("item_a", "item_b").agg(F.sum("dn").alias("dn")).write.mode("overwrite").parquet(
-            f"{out}/increments/batch={batch_id:012d}"
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = users.save(user_item_counts(batch).select("user_id", "item_id", "c"), batch_id)
+        before = users.table(batch.sparkSession, batch_id).withColumn("d", F.lit(0))
+        known = before.unionByName(fresh.select("user_id", "item_id", F.lit(0).alias("c"), F.col("c").alias("d"))).groupBy("user_id", "item_id").agg(
+            F.sum("c").alias("before"), F.sum(F.col("c") + F.col("d")).alias("after")
+        )
+        joined = salted_join(fresh.toDF("user_id", "new", "d"), known.withColumnRenamed("item_id", "item"), ["user_id"], rows_per_task)
+        # Two new items meet twice: once with the count after the batch, once with the one before it.
+        other = F.when(F.col("new") < F.col("item"), F.col("after")).when(F.col("new") > F.col("item"), F.col("before"))
+        added = joined.select(
+            F.least("new", "item").alias("item_a"), F.greatest("new", "item").alias("item_b"),
+            (F.col("d") * F.coalesce(other, F.col("before") + F.col("after"))).alias("n"),
         )
+        pairs.save(pairs.merge(added.where("n > 0")), batch_id)
 
+    ratings = parsers.accepted(parsed).select("user_id", "item_id", "pref")
     return [
-        _start(increments, save, f"{checkpoint}/increments", mode="append", once=once),
+        _start(ratings, add, f"{checkpoint}/pairs", mode="append", once=once),
         _quarantine(parsed, out, checkpoint, once),
     ]
 
 
 def current_item_cooccurrence(spark: SparkSession, out: str) -> DataFrame:
     """Co-occurrence counts so far: (item_a, item_b, n)."""
-    log = _read_log(spark, f"{out}/increments", "item_a bigint, item_b bigint, dn bigint")
-    return log.groupBy("item_a", "item_b").agg(F.sum("dn").alias("n")).where(F.col("n") > 0)
+    half = _pair_counts(out).table(spark)
+    return half.unionByName(half.where("item_a < item_b").select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "n"))
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

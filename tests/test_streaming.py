@@ -5,6 +5,9 @@ where the table has it), feed the first part, stop, then add the rest and
 restart on the same checkpoint. The final result must equal the batch job's.
 """
 
+from collections import Counter
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from quern.operators.ranking import monthly_top_readings, year_bucket
 from quern.plans import jobs
 from quern.sources import parsers
 from quern.streaming import jobs as st
+from quern.streaming.changes import ChangeLog
 
 
 def _arrivals(spark, table, folder, parts, order):
@@ -87,6 +91,29 @@ def test_item_cooccurrence_resumes(spark, data_root, scratch):
     assert ok, msg
 
 
+def test_cooccurrence_of_one_busy_user(spark, scratch):
+    # Made-up ratings: user 1 has most of them, some twice and some in both parts.
+    rows = [(1, i % 40) for i in range(60)] + [(2, 3), (2, 5), (3, 5)] + [(1, i) for i in range(30, 50)] + [(2, 3), (4, 1)]
+    table = spark.createDataFrame([(n, "part-0", f"{u},{i},1.0") for n, (u, i) in enumerate(rows)], st.LINE_SCHEMA)
+    parts = _arrivals(spark, table, f"{scratch}/parts", 2, ["line_id"])
+    spread = partial(st.start_item_cooccurrence, rows_per_task=50)
+    _feed(spark, parts, f"{scratch}/in", st.LINE_SCHEMA, spread, f"{scratch}/out", f"{scratch}/cp")
+    want = Counter((i, j) for u, i in rows for v, j in rows if u == v)
+    assert {(r["item_a"], r["item_b"]): r["n"] for r in st.current_item_cooccurrence(spark, f"{scratch}/out").collect()} == want
+
+
+def test_change_log_reads_few_batches(spark, scratch):
+    log = ChangeLog(f"{scratch}/log", "k string, n bigint", lambda t: t.groupBy("k").agg(F.sum("n").alias("n")), whole_every=3)
+    assert log.table(spark).count() == 0
+    for batch in [0, 1, 2, 2, 3, 4, 5, 5, 6]:  # batches 2 and 5 are replayed
+        saved = log.save(spark.createDataFrame([("all", 1), (f"k{batch}", batch)], log.schema), batch)
+        assert saved.count() == 2
+        assert len(log._folders(spark, None)) <= 3
+    now = dict(map(tuple, log.table(spark).collect()))
+    assert now == {"all": 7} | {f"k{b}": b for b in range(7)}
+    assert dict(map(tuple, log.table(spark, before=4).collect())) == {"all": 4} | {f"k{b}": b for b in range(4)}
+
+
 def test_rank_job_resumes_from_saved_round(spark, data_root, scratch):
     links = f"{data_root}/sf0.001/link_lines.parquet"
     full = jobs.pagerank_job(spark, links, f"{scratch}/full")
