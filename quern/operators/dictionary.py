@@ -1,9 +1,10 @@
 """Longest-match dictionary segmentation of Han text.
 
 Han runs are cut left to right: at each place the longest dictionary word
-starting there is taken, else a single character. The words that start at each
-place of a run are found by joining its substrings with the dictionary, which
-may have any size; a run is then cut by going through its matches in order.
+starting there is taken, else a single character. The dictionary may have any
+size: the two characters at each place of a run are joined with the beginnings
+of its words, and then only the substrings that are as long as such a word with
+the words themselves. A run is cut by going through its matches in order.
 """
 
 from __future__ import annotations
@@ -42,12 +43,16 @@ def _cut(run: Column, matches: Column) -> Column:
 def cut_runs(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``id, terms`` of distinct Han runs (``id, run``) of at least two characters."""
     words = lexicon.select(F.lower("term").alias("word")).where(F.col("word").rlike(_HAN_WORD)).distinct()
-    longest = words.agg(F.coalesce(F.max(F.length("word")), F.lit(2))).first()[0]
-    run, ahead = F.col("run"), F.col("ahead")
-    starts = F.transform(F.sequence(F.lit(1), F.length(run) - 1), lambda i: F.substring(run, i, F.lit(longest)))
-    pieces = F.transform(F.sequence(F.lit(2), F.length(ahead)), lambda n: F.substring(ahead, F.lit(1), n))
-    candidates = runs.select("id", F.posexplode(starts).alias("at", "ahead")).select("id", "at", F.explode(pieces).alias("word"))
-    found = salted_join(candidates, words, ["word"]).groupBy("id", "at").agg(F.max(F.length("word")).alias("n"))
+    # Only the lengths of the words that begin with the two characters at a place are looked up there.
+    begin = words.groupBy(F.substring("word", 1, 2).alias("begin")).agg(F.collect_set(F.length("word")).alias("lengths"))
+    run = F.col("run")
+    pairs = F.transform(F.sequence(F.lit(1), F.length(run) - 1), lambda i: F.substring(run, i, F.lit(2)))
+    # Both lookups bring at most one row to each on the left, so Spark may send a small dictionary to all tasks, or split a common key.
+    places = runs.select("id", F.posexplode(pairs).alias("at", "begin")).join(begin, "begin")
+    by_run = places.groupBy("id").agg(F.collect_list(F.struct("at", "lengths")).alias("places"))  # no longer than the run
+    likely = runs.join(by_run, "id").select("id", "run", F.explode("places").alias("p")).select("id", "run", "p.at", F.explode("p.lengths").alias("n"))
+    candidates = likely.where(F.col("at") + F.col("n") <= F.length(run)).select("id", "at", F.substring(run, F.col("at") + 1, F.col("n")).alias("word"))
+    found = candidates.join(words, "word").groupBy("id", "at").agg(F.max(F.length("word")).alias("n"))
     matches = found.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("matches"))
     return runs.join(matches, "id", "left").select("id", _cut(run, F.col("matches")).alias("terms"))
 

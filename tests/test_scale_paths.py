@@ -227,3 +227,22 @@ def test_restart_matches_brute_force(spark, data_root):
     assert ranks.keys() == set(nodes)
     for k, i in index.items():
         assert ranks[k] == pytest.approx(r[i], rel=1e-9)
+
+
+def test_dictionary_takes_the_longest_of_words_with_one_beginning(spark):
+    # Made-up words: many begin alike, one is far longer than the others.
+    words = ["天地", "天地人", "天地人和天地人和天地人和", "人和", "地人和天", "和天地"]
+    texts = ["天地人和天地人和天地人和天", "地人和天地人", "天地天地人和", "和和天地" * 50, "天"]
+
+    def cut(text):
+        terms, at = [], 0
+        while at < len(text):
+            term = max((w for w in words if text.startswith(w, at)), key=len, default=text[at])
+            terms.append(term)
+            at += len(term)
+        return terms
+
+    docs = spark.createDataFrame([(n, str(n), t) for n, t in enumerate(texts)], "line_id bigint, doc_id string, text string")
+    lexicon = spark.createDataFrame([(w,) for w in words], "term string")
+    got = sorted((r["line_id"], r["term"]) for r in segment_with_dictionary(docs, lexicon).collect())
+    assert got == sorted((n, term) for n, t in enumerate(texts) for term in cut(t))
