@@ -4,6 +4,8 @@ Texts are compared by words: A-Z is lower-cased, and a word is a run of digits,
 letters and characters beyond ASCII. A benchmark item gives a window for each
 ten consecutive words; an item with fewer words is one window. The set of all
 windows goes to every task, and each document's windows are looked up in it.
+For a large benchmark the set holds 64-bit hashes, and hits are verified on the
+words.
 
 Null or empty texts have no words and match nothing. Repeated items count once
 per ``item_id``; items with a null id still mark words but are not listed.
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from quern.workspace import new_job_folder, stage
 
 WINDOW = 10
-#: Windows that go to every task as one set (about 10 MB); beyond it they are joined by shuffle.
+#: Windows that go to every task as words (about 10 MB); of more, only hashes do.
 MOST_IN_SET = 50_000
+#: Hashes that go to every task (about 100 MB with their table); more are joined by shuffle.
+MOST_HASHES = 4_000_000
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HITS = "array<struct<at:int,size:int,gram:string>>"
@@ -47,37 +51,56 @@ def _places(w: Column, size: int) -> Column:
     return F.when(F.size(w) >= size, F.sequence(F.lit(1), F.size(w) - size + 1)).otherwise(_none("array<int>"))
 
 
-def _hits(w: Column, size: int, grams: list[str] | None) -> Column:
-    """The windows of ``size`` words that are among ``grams`` (all if None)."""
+def _hits(w: Column, size: int, grams: list[str]) -> Column:
+    """The windows of ``size`` words that are among ``grams``."""
 
     def gram(i: Column) -> Column:
         return F.array_join(F.slice(w, i, size), " ")
 
-    places = _places(w, size)
-    if grams is not None:
-        places = F.filter(places, lambda i: gram(i).isin(grams))
+    places = F.filter(_places(w, size), lambda i: gram(i).isin(grams))
     return F.transform(places, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), gram(i).alias("gram")))
 
 
-def find_windows(docs: DataFrame, windows: DataFrame, most_in_set: int = MOST_IN_SET) -> DataFrame:
+def _find_by_hash(docs: DataFrame, windows: DataFrame, sizes: list[int], most_hashes: int) -> DataFrame:
+    """``_row, hits`` of the rows of ``docs`` (``_row, text``) that hold any of the windows."""
+    grams = windows.select("gram").distinct()
+    # A gram's words are hashed one after the other, as those of a text are.
+    hashes = grams.select(F.xxhash64(F.split("gram", " ")).alias("hash")).distinct()
+    if hashes.count() <= most_hashes:
+        hashes = F.broadcast(hashes)
+
+    def of_size(w: Column, n: int) -> Column:
+        return F.transform(_places(w, n), lambda i: F.struct(i.alias("at"), F.lit(n).alias("size"), F.xxhash64(F.slice(w, i, n)).alias("hash")))
+
+    def hashed(w: Column) -> Column:
+        return F.concat(*(of_size(w, n) for n in sizes))
+
+    every = docs.select("_row", F.explode(F.transform(F.array(words("text")), hashed)[0]).alias("x")).select("_row", "x.*")
+    likely = every.join(hashes, "hash", "left_semi").groupBy("_row").agg(F.collect_list(F.struct("at", "size")).alias("places"))
+
+    def with_words(w: Column) -> Column:
+        return F.transform("places", lambda p: F.struct(p["at"].alias("at"), p["size"].alias("size"), F.array_join(F.slice(w, p["at"], p["size"]), " ").alias("gram")))
+
+    hits = docs.join(likely, "_row").select("_row", F.explode(F.transform(F.array(words("text")), with_words)[0]).alias("hit"))
+    found = hits.join(grams, F.col("hit.gram") == F.col("gram"), "left_semi")
+    return found.groupBy("_row").agg(F.sort_array(F.collect_list("hit")).alias("hits"))  # no longer than the text
+
+
+def find_windows(docs: DataFrame, windows: DataFrame, most_in_set: int = MOST_IN_SET, most_hashes: int = MOST_HASHES) -> DataFrame:
     """Add ``n_words`` and ``hits``: every benchmark window in each text (``at``: its first word, from 1)."""
     kept = [c for c in docs.columns if c not in ("n_words", "hits")]
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())  # WINDOW values at most
     grams = [r[0] for r in windows.select("gram").distinct().limit(most_in_set + 1).collect()]
 
-    def search(known: list[str] | None) -> Column:
+    if len(grams) <= most_in_set:
         # The lambda binds the words: a filter on the result then splits a text once, not once a window.
-        return F.transform(F.array(words("text")), lambda w: F.struct(
-            F.size(w).cast("bigint").alias("n_words"), F.concat(_none(_HITS), *(_hits(w, n, known) for n in sizes)).alias("hits")
+        search = F.transform(F.array(words("text")), lambda w: F.struct(
+            F.size(w).cast("bigint").alias("n_words"), F.concat(_none(_HITS), *(_hits(w, n, grams) for n in sizes)).alias("hits")
         ))[0]
-
-    if len(grams) <= most_in_set:
-        return docs.select(*kept, search(grams).alias("_found")).select(*kept, "_found.n_words", "_found.hits")
-    # Too many for a set in every task: look every window up by a join, and bring the hits back to their rows.
-    saved = stage(docs.select(*kept, F.monotonically_increasing_id().alias("_row")), new_job_folder(docs.sparkSession, "decontamination"))
-    searched = saved.select("_row", search(None).alias("_found")).select("_row", F.explode("_found.hits").alias("hit"))
-    found = searched.join(windows.select(F.col("gram").alias("_gram")).distinct(), F.col("hit.gram") == F.col("_gram"), "left_semi")
-    by_row = found.groupBy("_row").agg(F.sort_array(F.collect_list("hit")).alias("hits"))  # no longer than the text
+        return docs.select(*kept, search.alias("_found")).select(*kept, "_found.n_words", "_found.hits")
+    folder = new_job_folder(docs.sparkSession, "decontamination")
+    saved = stage(docs.select(*kept, F.monotonically_increasing_id().alias("_row")), f"{folder}/rows")
+    by_row = _find_by_hash(saved.select("_row", "text"), stage(windows, f"{folder}/windows"), sizes, most_hashes)
     return saved.join(by_row, "_row", "left").select(
         *kept, F.size(words("text")).cast("bigint").alias("n_words"), F.coalesce("hits", _none(_HITS)).alias("hits")
     )
@@ -98,7 +121,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
         "doc_id", "n_words", F.size(hit_words()).cast("bigint").alias("n_hit"), F.explode_outer(F.array_distinct("hits.gram")).alias("gram")
     )
     items = windows.groupBy("gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
-    return found.join(items, "gram", "left").groupBy("doc_id").agg(
+    # Documents without hits get a key each that no gram has, so that they are not all sent to one task.
+    keyed = found.withColumn("gram", F.coalesce("gram", F.concat(F.lit(" "), F.xxhash64("doc_id", "n_words").cast("string"))))
+    return keyed.join(items, "gram", "left").groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.max("n_hit").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

@@ -10,9 +10,12 @@ The classifier knows the words and word beginnings of the labelled texts. Each
 has a weight, however rare it is: its smoothed log-odds of being in a toxic
 text, raised to a power so that telling marks outweigh the chance leanings of
 the many others. The weights of a text add up, so several weaker marks decide
-together. A logistic curve turns sums into scores; it is fitted on sums for
-which a text's own label was not counted. Marks are numbered by a hash, which
-bounds the size of the model. At most ``FIT_ROWS`` labelled texts are used.
+together. A logistic curve turns sums into scores. The curve, the power and the
+amount of smoothing are chosen by leave-one-out cross-validation on the fitted
+texts, for the fewest wrong verdicts: each text is judged by weights for which
+its own label was not counted. Marks
+are numbered by a hash, which bounds the size of the model. At most
+``FIT_ROWS`` labelled texts are used.
 
 Null and empty texts, and texts without words, get the lowest score. Equal
 texts get equal scores. Every score is the lowest without toxic or clean labels,
@@ -37,8 +40,8 @@ from quern.llm.columns import packed
 FIT_ROWS = 20_000
 #: Numbers that marks are hashed to.
 WEIGHTS = 1 << 20
-#: Texts of the average kind that each mark is taken to be in besides those counted, and the power of its log-odds.
-PRIOR_TEXTS, POWER = 3, 4
+#: To choose from: texts of the average kind that each mark is taken to be in besides those counted, and powers of its log-odds.
+PRIOR_TEXTS, POWERS = (1, 3, 10), (1, 2, 3, 4)
 LOWEST = 0.01
 BEGINNINGS = (4, 5, 6)
 #: Letters that a sign may stand for.
@@ -166,30 +169,45 @@ class Marker:
         return np.sort(np.fromiter(found, np.int32, len(found)))
 
 
-def _weights(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """Weights of marks by the toxic and clean texts that hold them; ``share`` of all texts is toxic."""
-    odds = np.log((toxic + PRIOR_TEXTS * share) / (clean + PRIOR_TEXTS * (1 - share)) * (1 - share) / share)
-    return np.sign(odds) * np.abs(odds) ** POWER
+def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float, prior: int) -> np.ndarray:
+    """Log-odds of marks by the toxic and clean texts that hold them; ``share`` of all texts is toxic."""
+    return np.log((toxic + prior * share) / (clean + prior * (1 - share)) * (1 - share) / share)
 
 
-def _curve(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and constant of a logistic curve for which toxic and clean texts count the same in all."""
+def _raised(odds: np.ndarray, power: int) -> np.ndarray:
+    return odds * np.abs(odds) ** (power - 1)
+
+
+def _curve(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Slope and constant of a logistic curve for which toxic and clean texts count the same in all, and its mean loss."""
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     scale = sums.std() or 1.0
     x, b = np.column_stack([sums / scale, np.ones(len(sums))]), np.zeros(2)
     for _ in range(30):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
         b -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (share * (p - toxic)) + 1e-4 * b)
-    return float(b[0] / scale), float(b[1])
+    loss = share @ np.logaddexp(0, np.where(toxic, -1, 1) * (x @ b))
+    return float(b[0] / scale), float(b[1]), float(loss)
 
 
 def weigh(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray | None, float]:
     """A weight for each number of a mark, and the constant to add to their sum."""
     bad, clean = (np.bincount(np.concatenate([x for x, t in zip(texts, toxic, strict=True) if t == kind]), minlength=WEIGHTS) for kind in (True, False))
-    share = float(toxic.mean())
-    sums = np.array([_weights(bad[x] - t, clean[x] - (not t), share).sum() for x, t in zip(texts, toxic.tolist(), strict=True)])
-    slope, constant = _curve(sums, toxic)
-    return (_weights(bad, clean, share) * slope, constant) if slope > 0 else (None, 0.0)
+    share, tried = float(toxic.mean()), []
+    for prior in PRIOR_TEXTS:
+        sums = np.empty((len(texts), len(POWERS)))
+        for row, (x, t) in enumerate(zip(texts, toxic.tolist(), strict=True)):
+            odds = _log_odds(bad[x] - t, clean[x] - (not t), share, prior)
+            sums[row] = [_raised(odds, power).sum() for power in POWERS]
+        for power, column in zip(POWERS, sums.T, strict=True):
+            slope, constant, loss = _curve(column, toxic)
+            if slope > 0:
+                wrong = int(((column * slope + constant >= 0) != toxic).sum())
+                tried.append((wrong, loss, prior, power, slope, constant))
+    if not tried:
+        return None, 0.0
+    *_, prior, power, slope, constant = min(tried)
+    return _raised(_log_odds(bad, clean, share, prior), power) * slope, constant
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -97,7 +98,7 @@ def test_benchmark_passages_are_found_dropped_and_cut(spark, docs, empty):
     benchmark = spark.createDataFrame([(1, passage), (2, "ONE"), (3, None), (4, ""), (1, passage)], "item_id int, text string")
     found = {r["doc_id"]: (r["n_hit"], r["items"]) for r in decontamination.contamination(docs, benchmark).collect()}
     assert {k: v for k, v in found.items() if v[0]} == {3: (1, ["2"]), 4: (1, ["2"]), 8: (25, ["1"])}
-    for most in (0, 1000):  # joined by shuffle, and as a set in every task
+    for most in (0, 1000):  # as hashes, and as words
         left = decontamination.drop_contaminated(docs, benchmark, most_in_set=most)
         assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == set(range(len(TEXTS))) - {3, 4, 8}
     cut = {r["doc_id"]: r["text"] for r in decontamination.cut_contaminated(docs, benchmark).collect()}
@@ -214,3 +215,56 @@ def test_several_weak_marks_make_a_text_toxic(spark):
     new = [(0, sentence(500, 20) + " fimpo zorbik"), (1, sentence(501, 20))]
     assert [r[0] >= 0.5 for r in spark.createDataFrame(new, "i int, t string").coalesce(1).select(model.score("t")).collect()] == [True, False]
 
+
+
+@pytest.mark.parametrize(("most_in_set", "most_hashes"), [(50_000, 0), (0, 50_000), (0, 0)])
+def test_windows_equal_brute_force(spark, data_root, most_in_set, most_hashes):
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("documents", "benchmark")]
+    short = spark.createDataFrame([("short", "The"), ("none", None), ("signs", "?!")], "item_id string, text string")
+    items = tables[1].select(F.col("item_id").cast("string"), "text").unionByName(short)
+    docs = tables[0].select("doc_id", "text").unionByName(spark.createDataFrame([(-1, None), (-2, ""), (-2, "the the")], "doc_id bigint, text string"))
+
+    def cut(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+    def grams(w, n):
+        return [(i + 1, n, " ".join(w[i : i + n])) for i in range(len(w) - n + 1)]
+
+    known = {g for _, text in items.collect() for w in [cut(text)] if w for g in grams(w, min(len(w), 10))}
+    known = {(n, gram) for _, n, gram in known}
+    want = []
+    for doc_id, text in docs.collect():
+        w = cut(text)
+        want.append((doc_id, len(w), sorted(g for n in {n for n, _ in known} for g in grams(w, n) if g[1:] in known)))
+    windows = decontamination.benchmark_windows(items)
+    found = decontamination.find_windows(docs, windows, most_in_set, most_hashes).select("doc_id", "n_words", "hits").collect()
+    assert sorted((d, n, sorted(map(tuple, hits))) for d, n, hits in found) == sorted(want)
+    assert any(hits for *_, hits in want)
+
+
+def test_restored_words_are_the_likeliest():
+    # Made-up tokens and a made-up letter model; every reading of a token is tried.
+    rng = np.random.default_rng(7)
+    triples = np.log(rng.dirichlet(np.ones(toxicity.CLASSES), (toxicity.CLASSES, toxicity.CLASSES)))
+
+    def readings(token, before=""):
+        """Every word that a token may stand for, with what it costs to leave signs out."""
+        if not token:
+            yield "", 0.0
+            return
+        choices = toxicity.LOOKALIKES.get(token[0]) or (token[0] if token[0].isalpha() else "")
+        for rest, cost in readings(token[1:], token[0]):
+            for c in choices:
+                yield c + rest, cost
+            if token[0] == before or not choices:
+                yield rest, cost - 1.0
+
+    def likelihood(word, cost):
+        x = [toxicity.EDGE, toxicity.EDGE, *map(toxicity.letter_class, word), toxicity.EDGE]
+        return cost + sum(triples[x[i], x[i + 1], x[i + 2]] for i in range(len(x) - 2))
+
+    for token in ["1d10t", "gr0bbbble", "$11ly!", "a-b-c", "6666", "x", "öö1"]:
+        best = max(readings(token), key=lambda r: likelihood(*r))
+        got = toxicity.Restorer(triples).restore(token)
+        assert max(likelihood(*r) for r in readings(token) if r[0] == got) == pytest.approx(likelihood(*best))
