@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from quern.llm import decontamination, huffman, line_dedup, line_quality, secret_scan, sharding, shingle_join, token_files, toxicity
 from quern.llm.bpe_automaton import BpeCodec
+from quern.llm.spread import spread_join
 
 WORDS = "the cat sat on a mat while some dog ran past in a hurry to meet old friends near that quiet river".split()
 
@@ -121,6 +122,15 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     assert sharding.assign_shards(empty, 5).count() == 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copied_groups_are_not_broadcast(spark, scratch, how):
+    spark.range(100).write.parquet(f"{scratch}/groups")
+    joined = spread_join(spark.range(1000), spark.read.parquet(f"{scratch}/groups").withColumn("found", F.lit(True)), ["id"], how=how)
+    assert joined.where("found").count() == 100
+    joined.collect()
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_go_when_one_word_away_from_an_earlier_one(spark, empty):
     line = sentence(5, 14).split()
     edits = [line, line[:4] + line[5:], line[:9] + ["new"] + line[9:], line[:2] + ["new"] + line[3:], line[:2] + ["new", "new"] + line[4:], line]
