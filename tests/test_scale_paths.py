@@ -93,6 +93,22 @@ def test_pagerank_matches_brute_force(spark, data_root):
         assert got[k] == pytest.approx(want[k], rel=1e-9)
 
 
+def test_rounds_move_contributions_only(spark):
+    adjacency = spark.createDataFrame([(f"p{i}", [f"p{i * 7 % 50}", f"p{i + 1}"]) for i in range(50)], "node string, neighbors array<string>")
+    graph = pr.link_graph(adjacency, partitions=3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state = pr.pagerank(graph, tol=None, max_iter=1).ranks
+        with pr.kept_partitions(spark, graph.partitions):
+            step = pr.rank_step(graph, pr.initial_state(graph), dangling=0.0)
+            plan = step._jdf.queryExecution().executedPlan().toString()
+            step.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert state.count() == graph.n == 51
+    assert plan.count("Exchange") == 1 and "string" not in dict(graph.edges.dtypes).values()
+
+
 def test_uniform_ranks_reach_the_fixed_point(spark, data_root):
     ranks = b.pagerank_uniform(spark, f"{data_root}/sf0.001")
     got = {r["node"]: r["rank"] for r in ranks.collect()}
