@@ -109,6 +109,17 @@ def test_rounds_move_contributions_only(spark):
     assert plan.count("Exchange") == 1 and "string" not in dict(graph.edges.dtypes).values()
 
 
+def test_fixed_point_takes_few_rounds(spark):
+    # Two closed groups of pages: by plain rounds their shares come into balance slowly.
+    lists = [(f"a{i}", [f"a{(i + k) % 9}" for k in (1, 2, 4)]) for i in range(9)] + [(f"b{i}", [f"b{(i + k) % 5}" for k in (1, 2, 3)]) for i in range(5)]
+    lists += [(f"c{i}", ["a0", "a3"]) for i in range(4)]
+    adjacency = spark.createDataFrame(lists, "node string, neighbors array<string>")
+    found = pr.pagerank(pr.link_graph(adjacency), init="uniform", tol=None, relative_tol=1e-8, max_iter=500)
+    want = _numpy_ranks([(s, t) for s, targets in lists for t in targets], {s for s, _ in lists}, 300, "uniform")
+    assert {r["node"]: r["rank"] for r in found.ranks.collect()} == pytest.approx(want, rel=1e-7)
+    assert found.rounds < 60
+
+
 def test_uniform_ranks_reach_the_fixed_point(spark, data_root):
     ranks = b.pagerank_uniform(spark, f"{data_root}/sf0.001")
     got = {r["node"]: r["rank"] for r in ranks.collect()}
