@@ -128,8 +128,13 @@ def friend_list_lines(ranked: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- pagerank
 
 
-def link_adjacency(lines: DataFrame) -> DataFrame:
-    """Adjacency rows of link lines, repeated identical lines counted once."""
+def link_adjacency(lines: DataFrame | SparkSession, links_path: str | None = None) -> DataFrame:
+    """Adjacency rows of link lines, repeated identical lines counted once.
+
+    Takes the lines, or a session and the path of their table.
+    """
+    if links_path is not None:
+        lines = read_line_table(lines, links_path)
     return parsers.parse_adjacency(lines.dropDuplicates(["line"]))
 
 
@@ -162,7 +167,7 @@ class _SavedRounds:
 
     def save(self, number: int, state: DataFrame, links: DataFrame) -> None:
         targets = F.coalesce("links", F.array().cast("array<string>"))
-        lines = state.join(links, "node", "left").select(sink.rank_state_line(F.col("node"), F.col("rank"), targets).alias("line"))
+        lines = state.join(links, "id", "left").select(sink.rank_state_line(F.col("node"), F.col("rank"), targets).alias("line"))
         if number == 1:
             placed = lines.withColumns({"input": F.lit(self.digest), "round": F.lit(1)})
             # Replaces other rounds even where the session overwrites single partitions.
@@ -184,10 +189,11 @@ def _run_rank_job(
     spark = adjacency.sparkSession
     graph = pr.link_graph(adjacency.select("node", "neighbors"))
     # Each page's links, built once and partitioned like the rank state, for the per-round text.
+    lists = adjacency.groupBy("node").agg(F.flatten(F.collect_list("neighbors")).alias("links"))
     links = pr.pin(
-        adjacency.groupBy("node").agg(F.flatten(F.collect_list("neighbors")).alias("links")),
-        "node",
-        graph.nodes.rdd.getNumPartitions(),
+        lists.join(graph.nodes.select("id", "node"), "node").select("id", "links"),
+        "id",
+        graph.partitions,
     )
     saved = _SavedRounds(spark, out, adjacency)
     done = saved.last() if resume else 0
