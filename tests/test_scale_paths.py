@@ -37,6 +37,27 @@ def test_pairs_do_not_depend_on_salting(spark, data_root):
     assert a == c
 
 
+@pytest.mark.parametrize("products", [None, 40, 3])
+def test_scores_are_added_up_where_the_lists_arrive(spark, monkeypatch, products):
+    monkeypatch.setattr(recommend, "LIST_ENTRIES", 3)
+    rng = np.random.default_rng(5)
+    rows = [(n, int(u), int(i), float(p)) for n, (u, i, p) in enumerate(zip(rng.integers(0, 12, 70), rng.integers(0, 9, 70), rng.integers(1, 6, 70), strict=True))]
+    rows += [(100 + i, 99, i, 2.0) for i in range(9)]
+    ratings = spark.createDataFrame(rows, "line_id bigint, user_id bigint, item_id bigint, pref double")
+    counts, prefs = np.zeros((100, 9)), np.zeros((100, 9))
+    for _, u, i, p in rows:
+        counts[u, i] += 1
+        prefs[u, i] += p
+    want = prefs @ (counts.T @ counts)
+    found = recommend.item_scores(ratings, recommend.item_cooccurrence(ratings), products, placed=True)
+    got = {(r["user_id"], r["item_id"]): (r["score"], r["rated"]) for r in found.collect()}
+    assert got == {(u, i): (want[u, i], counts[u, i] > 0) for u, i in zip(*np.nonzero(want), strict=True)}
+    # The products do not move: the scores come from the shuffle of the lists.
+    if products is None:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("HashAggregate") < plan.index("Generate") < plan.index("Exchange")
+
+
 def test_cooccurrence_is_symmetric_and_matches_pairs(spark, data_root):
     ratings = jobs.read_ratings(spark, f"{data_root}/sf0.001/rating_lines.parquet")
     cooc = recommend.item_cooccurrence(ratings)
