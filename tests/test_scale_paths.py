@@ -58,6 +58,15 @@ def test_scores_are_added_up_where_the_lists_arrive(spark, monkeypatch, products
         assert plan.index("HashAggregate") < plan.index("Generate") < plan.index("Exchange")
 
 
+def test_scores_are_written_compressed(spark, scratch):
+    line_table(spark, ["1,10,4.0", "1,11,2", "2,10,3"]).write.parquet(f"{scratch}/ratings")
+    scores = jobs.recommend_items_job(spark, f"{scratch}/ratings", f"{scratch}/out")
+    want = {f"{r['user_id']}\t{r['item_id']},{r['score']}" for r in scores.collect()}
+    lines = spark.read.text(f"{scratch}/out/scores")
+    assert {r["value"] for r in lines.collect()} == want and len(want) == 4
+    assert all(f.endswith(".txt.gz") for f in lines.inputFiles())
+
+
 def test_cooccurrence_is_symmetric_and_matches_pairs(spark, data_root):
     ratings = jobs.read_ratings(spark, f"{data_root}/sf0.001/rating_lines.parquet")
     cooc = recommend.item_cooccurrence(ratings)
