@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.components import components
-from quern.operators.ranking import number_groups, top_k_per_group
+from quern.operators.ranking import top_k_per_group
 from quern.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
@@ -59,13 +59,30 @@ def both_directions(mutual: DataFrame) -> DataFrame:
     )
 
 
+def suggestion_lists(mutual: DataFrame) -> DataFrame:
+    """Each user's candidates by mutual count, then name, in one row: (user, candidates).
+
+    ``candidates`` are pairs (candidate, mutual).
+    """
+    # Arrays sort upwards, so the counts are negative while they do.
+    entry = F.struct((-F.col("mutual")).alias("less"), "candidate")
+    lists = both_directions(mutual).groupBy("user").agg(F.array_sort(F.collect_list(entry)).alias("l"))
+    return lists.select("user", F.transform("l", lambda e: F.struct(e["candidate"].alias("candidate"), (-e["less"]).alias("mutual"))).alias("candidates"))
+
+
+def listed_suggestions(lists: DataFrame) -> DataFrame:
+    """The rows of ``suggestion_lists``: (user, pos, candidate, mutual)."""
+    return lists.select("user", F.posexplode("candidates").alias("p", "c")).select("user", (F.col("p") + 1).alias("pos"), "c.candidate", "c.mutual")
+
+
 def ranked_suggestions(mutual: DataFrame, k: int | None = None) -> DataFrame:
     """Candidates of each user by mutual count, then name: (user, pos, candidate, mutual).
 
     All of them, or with ``k`` the first ``k`` of each user.
     """
-    both, order = both_directions(mutual), [F.col("mutual").desc(), F.col("candidate").asc()]
-    ranked = number_groups(both, ["user"], order) if k is None else top_k_per_group(both, ["user"], order, k)
+    if k is None:
+        return listed_suggestions(suggestion_lists(mutual))
+    ranked = top_k_per_group(both_directions(mutual), ["user"], [F.col("mutual").desc(), F.col("candidate").asc()], k)
     return ranked.select("user", F.col("pos").cast("int"), "candidate", "mutual")
 
 

@@ -112,9 +112,10 @@ def friend_suggestion_job(spark: SparkSession, friends_path: str, out: str) -> D
     The suggestion lists are written as ``user<TAB>name:n,name:n,`` to ``<out>/friend_lists``.
     """
     mutual = friend_mutual_count_job(spark, friends_path, out)
-    ranked = _typed(friends.ranked_suggestions(mutual), "suggestions")
-    sink.write_lines(friend_list_lines(ranked), f"{out}/friend_lists")
-    return ranked
+    # A user's list is one line anyway; saved as lists, names are neither repeated nor gathered again.
+    lists = _typed(friends.suggestion_lists(mutual), "suggestions")
+    sink.write_lines(lists.select(sink.friend_list_line(F.col("user"), F.col("candidates")).alias("line")), f"{out}/friend_lists")
+    return friends.listed_suggestions(lists)
 
 
 def friend_list_lines(ranked: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_scores_are_added_up_where_the_lists_arrive(spark, monkeypatch, products
         assert plan.index("HashAggregate") < plan.index("Generate") < plan.index("Exchange")
 
 
+def test_suggestions_are_gathered_once(spark, scratch):
+    # Made-up friend lists; "hub" is listed by everyone.
+    line_table(spark, ["u1\ta\tb\thub", "u2\tb\ta\thub", "u3\tc\ta\thub", "u4\thub\tc"]).write.parquet(f"{scratch}/in")
+    found = jobs.friend_suggestion_job(spark, f"{scratch}/in", f"{scratch}/out")
+    lists = {"a": ["hub:3", "b:2", "c:1"], "b": ["a:2", "hub:2"], "c": ["hub:2", "a:1"], "hub": ["a:3", "b:2", "c:2"]}
+    want = sorted((user, pos, *entry.split(":")) for user, entries in lists.items() for pos, entry in enumerate(entries, 1))
+    assert sorted((r["user"], r["pos"], r["candidate"], str(r["mutual"])) for r in found.collect()) == want
+    lines = {r["value"] for r in spark.read.text(f"{scratch}/out/friend_lists").collect()}
+    assert lines == {f"{user}\t{','.join(entries)}," for user, entries in lists.items()}
+    ranked = friends.ranked_suggestions(spark.createDataFrame([("a", "b", 1)], "a string, b string, mutual bigint"))
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_scores_are_written_compressed(spark, scratch):
     line_table(spark, ["1,10,4.0", "1,11,2", "2,10,3"]).write.parquet(f"{scratch}/ratings")
     scores = jobs.recommend_items_job(spark, f"{scratch}/ratings", f"{scratch}/out")
