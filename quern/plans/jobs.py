@@ -143,7 +143,7 @@ class _SavedRounds:
     """Rounds of one ranking, as ``node<TAB>rank<TAB>link...`` under ``<out>/rounds/input=<digest>/round=<number>``.
 
     The digest tells what was ranked, so rounds of other links are never taken
-    up. The first round replaces all that ``<out>/rounds`` holds.
+    up. The first round replaces all that ``<out>/rounds`` holds. The files are gzipped: each round repeats all links.
     """
 
     def __init__(self, spark: SparkSession, out: str, ranked: DataFrame):
@@ -172,9 +172,9 @@ class _SavedRounds:
         if number == 1:
             placed = lines.withColumns({"input": F.lit(self.digest), "round": F.lit(1)})
             # Replaces other rounds even where the session overwrites single partitions.
-            placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("input", "round").text(self.root)
+            placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("input", "round").text(self.root, compression="gzip")
         else:
-            lines.write.mode("overwrite").text(self.folder(number))
+            lines.write.mode("overwrite").text(self.folder(number), compression="gzip")
 
 
 @dataclass

@@ -80,6 +80,13 @@ def test_scores_are_written_compressed(spark, scratch):
     assert all(f.endswith(".txt.gz") for f in lines.inputFiles())
 
 
+def test_saved_rounds_are_compressed_and_taken_up(spark, scratch):
+    links = line_table(spark, ["a\tb", "b\tc", "c\ta", "d\ta"])
+    first, again = (sorted(map(tuple, jobs.rank_links(links, f"{scratch}/out", max_iter=2).ranks.collect())) for _ in range(2))
+    assert first == again
+    assert all(f.endswith(".txt.gz") for f in spark.read.text(f"{scratch}/out/rounds").inputFiles())
+
+
 def test_cooccurrence_is_symmetric_and_matches_pairs(spark, data_root):
     ratings = jobs.read_ratings(spark, f"{data_root}/sf0.001/rating_lines.parquet")
     cooc = recommend.item_cooccurrence(ratings)
