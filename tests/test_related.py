@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from conftest import line_table
 
-from quern.operators import ranking, recommend
+from quern.operators import ranking, recommend, similar
 from quern.operators.clusters import cluster_documents
 from quern.operators.similar import related_documents
 from quern.plans import jobs
@@ -48,6 +48,24 @@ def test_related_documents_equal_brute_force(matrix, vectors):
     assert set(found) <= set(units) and related_documents(matrix.where("false")).count() == 0
 
 
+def test_equally_similar_documents_are_not_saved_in_pairs(spark, monkeypatch):
+    """All documents share one feature only, so every pair is equally similar."""
+    docs = [(f"d{i:03}", [(0, 1.0), (i + 1, 1.0)]) for i in range(300)]
+    saved, stage = [], similar.stage
+
+    def counted(df, path):
+        table = stage(df, path)
+        saved.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar, "stage", counted)
+    found = defaultdict(list)
+    for r in related_documents(spark.createDataFrame(docs, "doc_id string, features array<struct<idx:int,weight:double>>"), 3).orderBy("doc_id", "pos").collect():
+        found[r["doc_id"]].append(r["other_id"])
+    assert found == {doc: [other for other, _ in docs[:4] if other != doc][:3] for doc, _ in docs}
+    assert max(saved) < 300 * 299 / 2
+
+
 @pytest.mark.parametrize("k", [6, 200])
 def test_clusters_are_whole_and_documents_near_their_centre(matrix, vectors, k):
     placed, centres = cluster_documents(matrix, k)
