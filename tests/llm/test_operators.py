@@ -122,6 +122,13 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     assert sharding.assign_shards(empty, 5).count() == 0
 
 
+def test_few_repeated_lines_are_not_copied_to_many_tasks(spark):
+    docs = spark.createDataFrame([(1, "one line of words"), (2, "one line of words"), (3, "another line here")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert "explode([0,1,2" not in found._jdf.queryExecution().optimizedPlan().toString().replace(" ", "")
+    assert [(r["doc_id"], r["removed"]) for r in found.collect()] == [(2, {0: [0]})]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_copied_groups_are_not_broadcast(spark, scratch, how):
     spark.range(100).write.parquet(f"{scratch}/groups")
