@@ -7,7 +7,7 @@ rows plus a ``reason`` column (null when the line fits), like the readers in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.text import after_first, before_first, split_fields, to_decimal, to_long
@@ -58,13 +58,29 @@ def parse_mutual_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _entries_or_reason(entries: Column, fits: Column, value: str, why: str) -> Column:
+    """``entries`` with a null ``reason`` each, or a single empty one with the reason why the line does not fit.
+
+    The line fits if ``fits`` and if all entries are ``ok`` and have a ``value``. The reason is part of the
+    entries, so that a filter on it works on them and does not parse the line once more.
+    """
+    good = F.lit(None).cast("string")
+
+    def judged(all_entries: Column) -> Column:
+        whole = fits & F.forall(all_entries, lambda e: e["ok"] & e[value].isNotNull())
+        return F.when(whole, F.transform(all_entries, lambda e: F.struct(e.alias("e"), good.alias("reason")))).otherwise(
+            F.array(F.struct(F.get(F.slice(all_entries, 1, 0), F.lit(0)).alias("e"), F.lit(why).alias("reason")))
+        )
+
+    return F.transform(F.array(entries), judged)[0]
+
+
 def parse_friend_lists(lines: DataFrame) -> DataFrame:
     """``user<TAB>name:n,name:n,`` into ranked rows (user, pos, candidate, mutual).
 
     One output row per list entry; a line that does not fit gives a single row
     with a reason.
     """
-    user = before_first(F.col("line"), "\t")
     entries = F.filter(F.split(after_first(F.col("line"), "\t"), ",", -1), lambda e: e != "")
     parsed = F.transform(
         entries,
@@ -74,22 +90,13 @@ def parse_friend_lists(lines: DataFrame) -> DataFrame:
             (F.instr(e, ":") > 0).alias("ok"),
         ),
     )
-    ok = (F.instr("line", "\t") > 0) & F.forall(parsed, lambda p: p["ok"] & p["mutual"].isNotNull())
-    staged = lines.select(
-        "line_id", "line", user.alias("user"), parsed.alias("entries"),
-        _reason((ok, "not user<TAB>name:count,...")).alias("reason"),
-    )
-    good = staged.where(F.col("reason").isNull()).select(
-        "line_id", "line", "user", F.posexplode("entries").alias("pos", "e"), "reason"
-    ).select(
-        "line_id", "line", "user", (F.col("pos") + 1).cast("int").alias("pos"),
-        F.col("e.candidate").alias("candidate"), F.col("e.mutual").alias("mutual"), "reason",
-    )
-    bad = staged.where(F.col("reason").isNotNull()).select(
-        "line_id", "line", "user", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("candidate"), F.lit(None).cast("bigint").alias("mutual"), "reason",
+    found = _entries_or_reason(parsed, F.instr("line", "\t") > 0, "mutual", "not user<TAB>name:count,...")
+    named = lines.select("line_id", "line", before_first(F.col("line"), "\t").alias("user"))
+    rows = named.select("*", F.posexplode(found).alias("at", "x"))
+    return rows.select(
+        "line_id", "line", "user", F.when(F.col("x.reason").isNull(), F.col("at") + 1).cast("int").alias("pos"),
+        F.col("x.e.candidate").alias("candidate"), F.col("x.e.mutual").alias("mutual"), F.col("x.reason").alias("reason"),
     )
-    return good.unionByName(bad)
 
 
 def parse_cooccurrence(lines: DataFrame) -> DataFrame:
@@ -108,28 +115,21 @@ def parse_cooccurrence(lines: DataFrame) -> DataFrame:
 def parse_doc_vectors(lines: DataFrame) -> DataFrame:
     """``doc_id<TAB>term:w<TAB>...`` into (doc_id, term, weight) rows; weights may have comma grouping."""
     fields = F.filter(split_fields(F.col("line"), "\t"), lambda x: x != "")
-    entries = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
-    parsed = F.transform(
-        entries,
+    # The digits are cut out first, as reading a number looks at them several times.
+    cut = F.transform(
+        F.slice(fields, 2, 1 << 30),
         lambda e: F.struct(
             F.regexp_extract(e, r"^([\s\S]*):[^:]*\z", 1).alias("term"),
-            to_decimal(F.regexp_replace(F.substring_index(e, ":", -1), ",", "")).alias("weight"),
+            F.replace(F.substring_index(e, ":", -1), F.lit(","), F.lit("")).alias("digits"),
             (F.instr(e, ":") > 0).alias("ok"),
         ),
     )
-    ok = (F.size(fields) >= 1) & F.forall(parsed, lambda p: p["ok"] & p["weight"].isNotNull())
-    staged = lines.select(
-        "line_id", "line", F.get(fields, 0).alias("doc_id"), parsed.alias("entries"),
-        _reason((ok, "not doc_id<TAB>term:weight...")).alias("reason"),
-    )
-    good = staged.where(F.col("reason").isNull()).select(
-        "line_id", "line", "doc_id", F.explode("entries").alias("e"), "reason"
-    ).select("line_id", "line", "doc_id", F.col("e.term").alias("term"), F.col("e.weight").alias("weight"), "reason")
-    bad = staged.where(F.col("reason").isNotNull()).select(
-        "line_id", "line", "doc_id", F.lit(None).cast("string").alias("term"),
-        F.lit(None).cast("double").alias("weight"), "reason",
-    )
-    return good.unionByName(bad)
+    parsed = F.transform(cut, lambda e: F.struct(e["term"].alias("term"), to_decimal(e["digits"]).alias("weight"), e["ok"].alias("ok")))
+    doc_id = before_first(F.ltrim("line", F.lit("\t")), "\t")
+    found = _entries_or_reason(parsed, doc_id != "", "weight", "not doc_id<TAB>term:weight...")
+    named = lines.select("line_id", "line", F.nullif(doc_id, F.lit("")).alias("doc_id"))
+    rows = named.select("*", F.explode(found).alias("x"))
+    return rows.select("line_id", "line", "doc_id", F.col("x.e.term").alias("term"), F.col("x.e.weight").alias("weight"), F.col("x.reason").alias("reason"))
 
 
 def parse_top_readings(lines: DataFrame) -> DataFrame:

@@ -45,3 +45,16 @@ def test_word_counts_round_trip(spark, data_root, scratch):
     got = _back(spark, layouts.parse_word_counts, f"{scratch}/word_counts", ["word", "n"])
     ok, msg = same_rows(got, [tuple(r) for r in counts.collect()])
     assert ok, msg
+
+
+def test_saved_lists_are_parsed_once(spark):
+    """Lines that do not fit give one row with the reason; the filter on it does not read the lines again."""
+    checks = [
+        (layouts.parse_doc_vectors, ["d\ta:1,234.5\tb:c:0\t", "d\ta:x\tb:1", "\t", "d"], [("d", "a", 1234.5), ("d", "b:c", 0.0)], ["doc_id", "term", "weight"]),
+        (layouts.parse_friend_lists, ["u\ta:1,b:c:2,", "u\ta:1.5,b:1,", "u", "u\t"], [("u", "a", 1), ("u", "b:c", 2)], ["user", "candidate", "mutual"]),
+    ]
+    for parse, lines, rows, cols in checks:
+        parsed = parse(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+        assert [tuple(r) for r in parsers.accepted(parsed).select(*cols).collect()] == rows
+        assert [r["line_id"] for r in parsers.rejected(parsed).orderBy("line_id").collect()] == [1, 2]
+        assert "Union" not in parsed._jdf.queryExecution().optimizedPlan().toString()
