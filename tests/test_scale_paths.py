@@ -157,6 +157,21 @@ def test_rounds_move_contributions_only(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert state.count() == graph.n == 51
     assert plan.count("Exchange") == 1 and "string" not in dict(graph.edges.dtypes).values()
+    assert "Sort" not in plan
+
+
+def test_saving_a_round_takes_one_job(spark, scratch):
+    line_table(spark, ["a\tb\tc", "b\ta", "d"]).write.parquet(f"{scratch}/in")
+    sc, counts = spark.sparkContext, []
+    for rounds in (2, 3):
+        sc.setJobGroup(f"rounds-{rounds}", "")
+        with pytest.warns(RuntimeWarning):
+            ranked = jobs.pagerank_job(spark, f"{scratch}/in", f"{scratch}/out-{rounds}", max_iter=rounds)
+        counts.append(len(sc.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
+    sc._jsc.clearJobGroup()
+    assert ranked.ranks.count() == 4
+    # A round is computed and checked, checkpointed, and saved.
+    assert counts[1] - counts[0] <= 4
 
 
 def test_fixed_point_takes_few_rounds(spark):
