@@ -102,7 +102,7 @@ def friend_mutual_count_job(spark: SparkSession, friends_path: str, out: str) ->
     """Mutual friend counts of non-friends; writes ``a<TAB>b<TAB>mutual`` to ``<out>/mutual_counts``."""
     edges = _typed(friend_edges(spark, friends_path), "edges")
     mutual = _typed(friends.mutual_friend_counts(edges), "mutual_counts")
-    sink.write_lines(mutual.select(sink.mutual_count_line().alias("line")), f"{out}/mutual_counts")
+    sink.write_lines(mutual.select(sink.mutual_count_line().alias("line")), f"{out}/mutual_counts", compression="gzip")
     return mutual
 
 
@@ -114,7 +114,7 @@ def friend_suggestion_job(spark: SparkSession, friends_path: str, out: str) -> D
     mutual = friend_mutual_count_job(spark, friends_path, out)
     # A user's list is one line anyway; saved as lists, names are neither repeated nor gathered again.
     lists = _typed(friends.suggestion_lists(mutual), "suggestions")
-    sink.write_lines(lists.select(sink.friend_list_line(F.col("user"), F.col("candidates")).alias("line")), f"{out}/friend_lists")
+    sink.write_lines(lists.select(sink.friend_list_line(F.col("user"), F.col("candidates")).alias("line")), f"{out}/friend_lists", compression="gzip")
     return friends.listed_suggestions(lists)
 
 

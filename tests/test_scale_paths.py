@@ -67,6 +67,8 @@ def test_suggestions_are_gathered_once(spark, scratch):
     assert sorted((r["user"], r["pos"], r["candidate"], str(r["mutual"])) for r in found.collect()) == want
     lines = {r["value"] for r in spark.read.text(f"{scratch}/out/friend_lists").collect()}
     assert lines == {f"{user}\t{','.join(entries)}," for user, entries in lists.items()}
+    for saved in ("friend_lists", "mutual_counts"):
+        assert all(f.endswith(".txt.gz") for f in spark.read.text(f"{scratch}/out/{saved}").inputFiles())
     ranked = friends.ranked_suggestions(spark.createDataFrame([("a", "b", 1)], "a string, b string, mutual bigint"))
     assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
