@@ -223,6 +223,18 @@ def test_toxicity_finds_disguised_words(spark, empty):
     assert {r[0] for r in table.select(untaught.score("text")).collect()} == {toxicity.LOWEST}
 
 
+def test_marks_of_texts_do_not_reach_the_driver(spark, monkeypatch):
+    rows = [(i, sentence(i, 20) + (" grobble" if i % 4 == 0 else ""), float(i % 4 == 0)) for i in range(40)]  # made-up texts
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic double")
+    fetched = []
+    for name in ("collect", "toArrow"):
+        real = getattr(type(table), name)
+        monkeypatch.setattr(type(table), name, lambda df, real=real: fetched.append(dict(df.dtypes)) or real(df))
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert model.weights is not None and fetched
+    assert not any(kind in ("binary", "string") for columns in fetched for kind in columns.values())
+
+
 def test_several_weak_marks_make_a_text_toxic(spark):
     # Made-up texts; these six stand for insults, each of which is in six toxic texts only.
     rude = ["zorbik", "quaddle", "fimpo", "vexnar", "juprot", "wyglim"]
